@@ -63,19 +63,22 @@ def sql_name_functions(spark: SparkSession, folder: str) -> DataFrame:
     """Registers the SQL name functions and applies them to the distinct carrier names.
 
     One row per token of each name's key, with the name, its key, the token and
-    the edit distance from the key to its first token.
+    the edit distance from the key to that token.
     """
     ctx = MatchContext(spark, folder)
     register_sql_functions(spark, ctx.stopwords)
     ctx.names.createOrReplaceTempView("namelink_carrier_names")
     return spark.sql(
         """
-        SELECT n.source_name,
-               normalize_ins_name(n.source_name) AS name_key,
+        WITH k AS (
+            SELECT source_name, normalize_ins_name(source_name) AS name_key
+            FROM namelink_carrier_names
+        )
+        SELECT k.source_name,
+               k.name_key,
                t.pos,
                t.token,
-               name_edit_distance(normalize_ins_name(n.source_name), t.token) AS distance_to_token
-        FROM namelink_carrier_names n,
-             LATERAL name_tokens(normalize_ins_name(n.source_name)) t
+               name_edit_distance(k.name_key, t.token) AS distance_to_token
+        FROM k, LATERAL name_tokens(k.name_key) t
         """
     )
