@@ -22,8 +22,10 @@ class MatchContext:
     """Lazily built inputs and stages over the tables of one folder."""
 
     def __init__(self, spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE,
-                 run_time: str = DEFAULT_RUN_TIME, cfg: T.TierConfig | None = None):
+                 run_time: str = DEFAULT_RUN_TIME, cfg: T.TierConfig | None = None,
+                 names: DataFrame | None = None):
         self.spark = spark
+        self._names = names
         self.folder = folder
         self.run_date = run_date
         self.run_time = run_time
@@ -60,7 +62,9 @@ class MatchContext:
 
     @cached_property
     def names(self) -> DataFrame:
-        """Distinct non-NULL carrier names."""
+        """Distinct non-NULL carrier names (or the names given to the constructor)."""
+        if self._names is not None:
+            return self._names.select("source_name")
         return CR.distinct_names(self.records.select("carrier_name"))
 
     @cached_property
