@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from namelink.functions.text import register_sql_functions
 from namelink.operators import aliases as AL
 from namelink.operators import carriers as CR
+from namelink.plans import duck_sql
 from namelink.plans.context import MatchContext
 from namelink.session import output_root
 from namelink.sources.sinks import write_table
@@ -82,3 +83,53 @@ def sql_name_functions(spark: SparkSession, folder: str) -> DataFrame:
         FROM k, LATERAL name_tokens(k.name_key) t
         """
     )
+
+
+# Reference SQL (DuckDB, input tables registered as views) stating what each job returns.
+_D = duck_sql
+DEDUPE_CARRIER_RECORDS_SQL = (
+    "SELECT DISTINCT ON (record_id) record_id, carrier_name, policy_number, policy_state, source_system, "
+    "recorded_at, loaded_at FROM carrier_records"
+)
+SOURCE_NAMES_SQL = """
+SELECT carrier_name AS source_name, count(DISTINCT record_id)::BIGINT AS n_records,
+       min(recorded_at) AS first_recorded_at, max(recorded_at) AS last_recorded_at
+FROM carrier_records WHERE carrier_name IS NOT NULL GROUP BY carrier_name
+"""
+NORMALIZE_NAME_SQL = f"SELECT source_name, source_key AS name_key FROM {_D.SOURCE_KEYS}"
+SPLIT_TOKENS_SQL = f"""
+WITH k AS (SELECT DISTINCT source_key AS name_key FROM {_D.SOURCE_KEYS} WHERE source_key IS NOT NULL),
+p AS (SELECT name_key, unnest(generate_series(1, len(string_split(name_key, ' ')))) AS pos FROM k)
+SELECT name_key, pos::INTEGER AS pos, string_split(name_key, ' ')[pos] AS token FROM p
+"""
+CARRIER_KEY_GROUPS_SQL = f"""
+SELECT k.source_key AS name_key, count(DISTINCT r.carrier_name)::BIGINT AS n_names,
+       count(DISTINCT r.record_id)::BIGINT AS n_records
+FROM carrier_records r JOIN {_D.SOURCE_KEYS} k ON r.carrier_name = k.source_name
+WHERE k.source_key IS NOT NULL GROUP BY k.source_key
+"""
+_ALIAS_TARGETS_CTE = """
+names AS (SELECT DISTINCT carrier_name AS source_name FROM carrier_records WHERE carrier_name IS NOT NULL),
+ex AS (
+  SELECT n.source_name, min(a.rule_id) AS rule_id FROM names n
+  JOIN carrier_aliases a ON NOT a.is_pattern AND a.source_name = n.source_name GROUP BY 1),
+pat AS (
+  SELECT n.source_name, min(a.rule_id) AS rule_id FROM names n
+  JOIN carrier_aliases a ON a.is_pattern AND regexp_matches(n.source_name, '(?i)' || a.source_name) GROUP BY 1),
+targets AS (
+  SELECT n.source_name, coalesce(ex.rule_id, pat.rule_id)::INTEGER AS rule_id,
+         coalesce(a.target_name, n.source_name) AS match_target
+  FROM names n LEFT JOIN ex USING (source_name) LEFT JOIN pat USING (source_name)
+  LEFT JOIN carrier_aliases a ON a.rule_id = coalesce(ex.rule_id, pat.rule_id))
+"""
+ALIAS_TARGETS_SQL = f"WITH {_ALIAS_TARGETS_CTE} SELECT source_name, rule_id, match_target FROM targets"
+ALIAS_HITS_SQL = f"""
+WITH {_ALIAS_TARGETS_CTE},
+hits AS (
+  SELECT t.rule_id, count(DISTINCT t.source_name) AS n_names, count(DISTINCT r.record_id) AS n_records
+  FROM targets t JOIN carrier_records r ON r.carrier_name = t.source_name
+  WHERE t.rule_id IS NOT NULL GROUP BY t.rule_id)
+SELECT a.rule_id::INTEGER AS rule_id, coalesce(h.n_names, 0)::BIGINT AS n_names,
+       coalesce(h.n_records, 0)::BIGINT AS n_records
+FROM carrier_aliases a LEFT JOIN hits h ON a.rule_id = h.rule_id
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from namelink.functions import cleaning as C
 from namelink.operators import registry as RG
+from namelink.plans import duck_sql
 from namelink.plans.context import MatchContext
 from namelink.sources.tables import read_table, stopword_list
 
@@ -87,3 +88,51 @@ def dangling_aliases(spark: SparkSession, folder: str) -> DataFrame:
     ctx = MatchContext(spark, folder)
     keys = RG.registry_names(ctx.registry_contains, ctx.stopwords)
     return find(ctx.aliases, keys, ctx.stopwords)
+
+
+# Reference SQL (DuckDB, input tables registered as views) stating what each job returns.
+_D = duck_sql
+CLEAN_REGISTRY_SQL = f"SELECT * FROM {_D.CLEAN_REGISTRY}"
+STRIP_STRINGS_SQL = (
+    "SELECT file_id, row_idx, " + ", ".join(f"{_D.strip(c)} AS {c}" for c in _D.REGISTRY_TEXT) + " FROM registry_rows"
+)
+CLEAN_STATE_SQL = (
+    "SELECT file_id, row_idx, state AS state_raw, "
+    "coalesce(upper(nullif(regexp_extract(state, '[A-Za-z]{2}'), '')), state) AS state FROM registry_rows"
+)
+CLEAN_ZIP_SQL = (
+    "SELECT file_id, row_idx, zip AS zip_raw, nullif(regexp_extract(zip, '[0-9]{5}(-[0-9]{4})?'), '') AS zip "
+    "FROM registry_rows"
+)
+CLEAN_IDENTIFIER_SQL = (
+    "SELECT file_id, row_idx, naic AS naic_raw, nullif(regexp_extract(naic, '[0-9]+'), '') AS naic FROM registry_rows"
+)
+TRUNCATE_FIELDS_SQL = (
+    "SELECT file_id, row_idx, "
+    + ", ".join(f"substr({c}, 1, {_D.WIDTHS[c]}) AS {c}" for c in _D.REGISTRY_TEXT)
+    + " FROM registry_rows"
+)
+NULLIFY_TOKENS_SQL = (
+    "SELECT file_id, row_idx, "
+    + ", ".join(f"CASE WHEN {c} IN {_D.MISSING} THEN NULL ELSE {c} END AS {c}" for c in _D.REGISTRY_TEXT)
+    + " FROM registry_rows"
+)
+FILTER_TYPE_CONTAINS_SQL = f"SELECT * FROM {_D.PC_CONTAINS}"
+FILTER_TYPE_EQUALS_SQL = f"SELECT * FROM {_D.PC_EQUALS}"
+_REG_NAMES = _D.keyed(f"(SELECT DISTINCT company FROM {_D.CLEAN_REGISTRY} WHERE company IS NOT NULL)", "company")
+NORMALIZE_REGISTRY_NAMES_SQL = f"SELECT company, name_key FROM {_REG_NAMES}"
+REGISTRY_KEY_GROUPS_SQL = f"""
+SELECT k.name_key, count(DISTINCT c.company)::BIGINT AS n_companies, count(*)::BIGINT AS n_rows,
+       min(c.company) AS min_company
+FROM {_D.CLEAN_REGISTRY} c JOIN {_REG_NAMES} k ON c.company = k.company
+WHERE k.name_key IS NOT NULL
+GROUP BY k.name_key HAVING count(DISTINCT c.company) >= 2
+"""
+DANGLING_ALIASES_SQL = f"""
+WITH rk AS (
+  SELECT DISTINCT name_key FROM {_D.keyed(f"(SELECT DISTINCT company FROM {_D.PC_CONTAINS} WHERE company IS NOT NULL)",
+                                          "company")}
+  WHERE name_key IS NOT NULL),
+ak AS (SELECT * FROM {_D.keyed("carrier_aliases", "target_name", "tkey")})
+SELECT rule_id, target_name FROM ak WHERE tkey IS NULL OR tkey NOT IN (SELECT name_key FROM rk)
+"""

@@ -9,6 +9,7 @@ from namelink.functions.text import normalize_name
 from namelink.operators import tiers as T
 from namelink.operators.curation import OVERRIDE_COLUMNS
 from namelink.operators.registry import registry_names
+from namelink.plans import duck_sql
 from namelink.plans.context import MatchContext
 from namelink.session import output_root
 from namelink.sources.sinks import write_table
@@ -133,3 +134,45 @@ def dangling_overrides(spark: SparkSession, folder: str) -> DataFrame:
         F.when(F.col("registry_name").isNull(), F.lit("null_target"))
         .when(F.col("_known").isNull(), F.lit("unknown_target")).alias("reason"),
     ).where(F.col("reason").isNotNull())
+
+
+# Reference SQL (DuckDB, input tables registered as views) stating what each job returns.
+_T = f"WITH RECURSIVE {duck_sql.TIERS_CTE}"
+MATCH_NORMALIZED_SQL = f"{_T} SELECT source_name, registry_name, score, method FROM exact"
+MATCH_PREFIX_SQL = f"{_T} SELECT * FROM prefix"
+LIMIT_PAIRS_SQL = f"{_T} SELECT * FROM prefix ORDER BY source_name, registry_name LIMIT 100000"
+BLOCK_CANDIDATES_SQL = f"{_T} SELECT * FROM cand"
+SCORE_CANDIDATES_SQL = f"{_T} SELECT * FROM fuzzy"
+ALL_TIER_PAIRS_SQL = f"{_T} SELECT * FROM pairs"
+BEST_MATCH_SQL = f"{_T} SELECT * FROM best"
+TOP_SCORED_PAIRS_SQL = f"""{_T}
+SELECT source_name, registry_name, score,
+       row_number() OVER (ORDER BY score DESC, source_name, registry_name)::BIGINT AS rank
+FROM fuzzy QUALIFY rank <= 100000
+"""
+ACCEPT_THRESHOLD_SQL = f"{_T} SELECT * FROM best WHERE score >= 0.78"
+PREPARE_OVERRIDES_SQL = f"{_T} SELECT * FROM ov"
+MATCH_OVERRIDES_SQL = f"{_T} SELECT * FROM overridden"
+FINAL_MATCHES_SQL = f"{_T} SELECT * FROM final"
+TIERED_MAPPING_SQL = f"""{_T},
+fk AS (SELECT * FROM {duck_sql.keyed('final', 'registry_name', 'tkey')}),
+rk AS (SELECT * FROM {duck_sql.keyed(duck_sql.PC_EQUALS, 'company', 'rkey')} WHERE rkey IS NOT NULL)
+SELECT f.source_name, rk.company AS registry_name, rk.address, rk.phone, rk.state, f.score, f.method
+FROM fk f LEFT JOIN rk ON f.tkey = rk.rkey
+"""
+TIERED_REVIEW_QUEUE_SQL = (
+    f"{_T} SELECT * FROM best WHERE source_name NOT IN (SELECT source_name FROM final) ORDER BY source_name"
+)
+UNMATCHED_NAMES_SQL = f"""{_T}
+SELECT k.source_name, k.source_key AS name_key, count(DISTINCT c.record_id)::BIGINT AS n_records
+FROM {duck_sql.SOURCE_KEYS} k JOIN carrier_records c ON c.carrier_name = k.source_name
+WHERE k.source_name NOT IN (SELECT source_name FROM best)
+  AND k.source_name NOT IN (SELECT source_name FROM overridden)
+GROUP BY k.source_name, k.source_key
+"""
+DANGLING_OVERRIDES_SQL = f"""{_T},
+lk AS (SELECT * FROM {duck_sql.keyed('(SELECT * FROM ov WHERE locked)', 'registry_name', 'tkey')})
+SELECT source_key, registry_name,
+       CASE WHEN registry_name IS NULL THEN 'null_target' ELSE 'unknown_target' END AS reason
+FROM lk WHERE registry_name IS NULL OR tkey IS NULL OR tkey NOT IN (SELECT registry_key FROM r)
+"""
