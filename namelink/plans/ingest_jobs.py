@@ -171,3 +171,10 @@ def daily_mapping_run(spark: SparkSession, folder: str, run_date: str = DEFAULT_
     path = f"{root}/mapping"
     write_table(publishable(mapping), path)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB, input tables registered as views) stating what each job returns.
+SNIFF_FORMAT_SQL = (
+    "SELECT file_id, CASE WHEN starts_with(hex(content), '504B0304') THEN 'xlsx' ELSE 'xls' END AS format "
+    "FROM workbooks"
+)
