@@ -1,6 +1,6 @@
 """Approximate summaries and candidate generation for the name feed.
 
-* distinct names per day: HyperLogLog++ (``approx_count_distinct``);
+* distinct names per day: exact two-phase distinct by default, HyperLogLog++ optional;
 * score deciles: Greenwald-Khanna (``percentile_approx``);
 * token-set similarity without first-character blocking: MinHash with
   banding (locality-sensitive hashing), verified by the exact Jaccard.
@@ -18,16 +18,23 @@ from namelink.operators.joins import DEFAULT_SALTS, salt_of
 DECILES = tuple(round(0.1 * i, 1) for i in range(1, 10))
 
 
-def approx_distinct_names_by_day(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per UTC day of ``recorded_at``: estimated distinct non-NULL carrier names.
+def approx_distinct_names_by_day(records: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Per UTC day of ``recorded_at``: the number of distinct non-NULL carrier names.
 
-    With relative standard deviation ``rsd`` the estimate stays well within
-    5% of the exact count.  Copies of a record repeat its name and so do not
-    change the estimate.
+    By default the count is exact: ``(day, name)`` pairs are combined map-side
+    and shuffled once, which costs little because names repeat within a day.
+    A HyperLogLog++ sketch (``rsd`` given) is cheaper still, but on days with
+    few names a single register collision already moves the estimate by more
+    than 5%, so it is only offered as an option.  Copies of a record repeat
+    its name and change neither count.
     """
-    return records.groupBy(utc_day(F.col("recorded_at")).alias("day")).agg(
-        F.approx_count_distinct("carrier_name", rsd).cast("double").alias("approx_names")
-    )
+    day = utc_day(F.col("recorded_at")).alias("day")
+    if rsd is not None:
+        return records.groupBy(day).agg(F.approx_count_distinct("carrier_name", rsd).cast("double").alias("approx_names"))
+    pairs = records.select(day, "carrier_name").where(F.col("carrier_name").isNotNull()).distinct()
+    days = records.select(day).distinct()
+    counts = pairs.groupBy("day").agg(F.count(F.lit(1)).cast("double").alias("approx_names"))
+    return days.join(counts, "day", "left").select("day", F.coalesce("approx_names", F.lit(0.0)).alias("approx_names"))
 
 
 def top_carriers(records: DataFrame, min_share: float = 0.01) -> DataFrame:
