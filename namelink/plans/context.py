@@ -11,6 +11,7 @@ from namelink.operators import carriers as CR
 from namelink.operators import registry as RG
 from namelink.operators import tiers as T
 from namelink.operators.curation import prepare_overrides
+from namelink.session import checkpoint_root
 from namelink.sources.tables import read_table, stopword_list
 
 # Run date and time of the daily jobs when the caller gives none.
@@ -34,6 +35,16 @@ class MatchContext:
     def table(self, name: str, columns=None) -> DataFrame:
         return read_table(self.spark, self.folder, name, columns)
 
+    def materialize(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+        Used for tables that several later stages read (keyed names, best
+        matches): they are computed once, and the lineage is cut so a lost
+        executor re-reads them instead of recomputing the whole plan.
+        """
+        checkpoint_root(self.spark)
+        return df.checkpoint(eager=True)
+
     # -- inputs ---------------------------------------------------------
     @cached_property
     def stopwords(self) -> list[str]:
@@ -74,13 +85,17 @@ class MatchContext:
     @cached_property
     def source_keyed(self) -> DataFrame:
         """``(source_name, source_key)`` for every distinct carrier name."""
-        return CR.keyed_names(self.names, self.stopwords).withColumnRenamed("name_key", "source_key")
+        return self.materialize(
+            CR.keyed_names(self.names, self.stopwords).withColumnRenamed("name_key", "source_key")
+        )
 
     @cached_property
     def tiered_registry(self) -> DataFrame:
         """``(registry_name, registry_key)`` for distinct companies of the equals-filtered registry."""
-        return RG.registry_names(self.registry_equals, self.stopwords).select(
-            F.col("company").alias("registry_name"), F.col("name_key").alias("registry_key")
+        return self.materialize(
+            RG.registry_names(self.registry_equals, self.stopwords).select(
+                F.col("company").alias("registry_name"), F.col("name_key").alias("registry_key")
+            )
         )
 
     @cached_property
@@ -94,7 +109,7 @@ class MatchContext:
 
     @cached_property
     def best(self) -> DataFrame:
-        return T.best_match(self.tiers.all_pairs())
+        return self.materialize(T.best_match(self.tiers.all_pairs()))
 
     @cached_property
     def accepted(self) -> DataFrame:
