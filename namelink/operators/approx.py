@@ -48,12 +48,9 @@ def top_carriers(records: DataFrame, min_share: float = 0.01) -> DataFrame:
     per_name = recs.where(F.col("carrier_name").isNotNull()).groupBy("carrier_name").agg(
         F.count(F.lit(1)).alias("n")
     )
-    total = recs.agg(F.count(F.lit(1)).alias("total")).withColumn("_one", F.lit(1))
-    return (
-        per_name.withColumn("_one", F.lit(1))
-        .join(F.broadcast(total), "_one")
-        .where(F.col("n") >= F.lit(min_share) * F.col("total"))
-        .select("carrier_name", F.col("n").cast("double").alias("est_records"))
+    total = recs.agg(F.count(F.lit(1))).scalar()
+    return per_name.where(F.col("n") >= F.lit(min_share) * total).select(
+        "carrier_name", F.col("n").cast("double").alias("est_records")
     )
 
 

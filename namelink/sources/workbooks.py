@@ -37,34 +37,43 @@ def sniff_format(content: Column) -> Column:
     return F.when(F.substring(content, 1, 4) == magic, F.lit("xlsx")).otherwise(F.lit("xls"))
 
 
+OUTPUT_BATCH_ROWS = 10_000
+
+
+def _grid_batch(ids, rows, cells, reasons) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(ids, pa.int64()),
+            pa.array(rows, pa.int64()),
+            pa.array(cells, pa.list_(pa.string())),
+            pa.array(reasons, pa.string()),
+        ],
+        names=["file_id", "row_idx", "cells", "reason"],
+    )
+
+
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Decode each payload; emit grid rows in batches of at most ``OUTPUT_BATCH_ROWS``."""
+    out = ([], [], [], [])
     for batch in batches:
         ids = batch.column("file_id").to_pylist()
-        contents = batch.column("content").to_pylist()
-        out_id, out_row, out_cells, out_reason = [], [], [], []
-        for fid, content in zip(ids, contents):
+        for i, fid in enumerate(ids):
+            content = batch.column("content")[i].as_py()
             try:
                 rows = xlsx.read_first_sheet(content)
             except xlsx.UnreadableWorkbook as exc:
-                out_id.append(fid)
-                out_row.append(None)
-                out_cells.append(None)
-                out_reason.append(exc.reason)
-                continue
-            for row_idx, cells in rows:
-                out_id.append(fid)
-                out_row.append(row_idx)
-                out_cells.append(cells)
-                out_reason.append(None)
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(out_id, pa.int64()),
-                pa.array(out_row, pa.int64()),
-                pa.array(out_cells, pa.list_(pa.string())),
-                pa.array(out_reason, pa.string()),
-            ],
-            names=["file_id", "row_idx", "cells", "reason"],
-        )
+                rows = None
+                for col, v in zip(out, (fid, None, None, exc.reason)):
+                    col.append(v)
+            for row_idx, cells in rows or ():
+                for col, v in zip(out, (fid, row_idx, cells, None)):
+                    col.append(v)
+                if len(out[0]) >= OUTPUT_BATCH_ROWS:
+                    yield _grid_batch(*out)
+                    out = ([], [], [], [])
+            del content
+    if out[0]:
+        yield _grid_batch(*out)
 
 
 def decode_workbooks(workbooks: DataFrame) -> DataFrame:

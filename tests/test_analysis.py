@@ -102,3 +102,13 @@ def test_classifier_beats_tuned_threshold(spark, medium):
     acc = sum(preds[r["decision_id"]][1] == r["accepted"] for r in rows) / len(rows)
     assert all(0.0 <= p <= 1.0 for p, _ in preds.values())
     assert acc >= best - 0.01, (acc, best)
+
+
+def test_review_queue_scores(spark, medium):
+    from namelink.operators.tiers import review_queue
+
+    ctx = MatchContext(spark, medium)
+    out = AJ.review_queue_scores(spark, medium).collect()
+    assert sorted(r["source_name"] for r in out) == sorted(r[0] for r in review_queue(ctx.best, ctx.final)
+                                                          .select("source_name").collect())
+    assert all((r["p_accept"] >= 0.5) == r["predicted"] for r in out)
