@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # The eight registry text columns, in sheet order.
 REGISTRY_COLUMNS = ("company_type", "naic", "company", "address", "city", "state", "zip", "phone")
@@ -38,9 +39,17 @@ def clean_state(c: Column | str) -> Column:
     return F.coalesce(F.upper(F.regexp_substr(col, F.lit("[A-Za-z]{2}"))), col)
 
 
-def clean_zip(c: Column | str) -> Column:
-    """First five adjacent ASCII digits, with ``-`` and four digits when they follow; else NULL."""
-    return F.regexp_substr(_c(c), F.lit("[0-9]{5}(-[0-9]{4})?"))
+def clean_zip(c: Column | str, pad_numeric: bool = False) -> Column:
+    """First five adjacent ASCII digits, with ``-`` and four digits when they follow; else NULL.
+
+    With ``pad_numeric`` a value of three or four digits only (a ZIP that was
+    read as a number and lost its leading zeros) is left-padded with zeros
+    first.
+    """
+    col = _c(c)
+    if pad_numeric:
+        col = F.when(col.rlike("^[0-9]{3,4}$"), F.lpad(col, 5, "0")).otherwise(col)
+    return F.regexp_substr(col, F.lit("[0-9]{5}(-[0-9]{4})?"))
 
 
 def clean_identifier(c: Column | str) -> Column:
@@ -59,6 +68,22 @@ def nullify_tokens(c: Column | str, tokens: tuple[str, ...] = MISSING_TOKENS) ->
     return F.when(~col.isin(*tokens) | col.isNull(), col)
 
 
+def conform_schema(df: DataFrame, target: StructType, renames: dict[str, str] | None = None) -> DataFrame:
+    """``df`` renamed by ``renames``, with the columns of ``target`` in its order and types.
+
+    Missing columns are added as NULL; other columns are dropped.
+    """
+    if renames:
+        df = df.withColumnsRenamed(renames)
+    cols = []
+    for f in target.fields:
+        if f.name in df.columns:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return df.select(*cols)
+
+
 def clean_registry_columns(df: DataFrame, columns: tuple[str, ...] = REGISTRY_COLUMNS) -> DataFrame:
     """Strip, extract state/zip/naic, cut to widths, then null placeholder texts.
 

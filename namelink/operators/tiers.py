@@ -223,13 +223,22 @@ def final_matches(overridden: DataFrame, accepted: DataFrame) -> DataFrame:
 
 
 def enrich_matches(final: DataFrame, registry_rows: DataFrame, registry_key_col: str = "name_key",
-                   salts: int = DEFAULT_SALTS) -> DataFrame:
+                   salts: int = DEFAULT_SALTS, one_per_name: bool = False) -> DataFrame:
     """Join each final match to every registry row sharing the key of its registry name.
 
     ``final`` carries ``target_key`` (key of its ``registry_name``).  Rows
     without a registry row keep NULL contact fields.  The final side is salted
-    by source name because many names may point at one company.
+    by source name because many names may point at one company.  With
+    ``one_per_name`` the registry is first reduced to its earliest row
+    ``(file_id, row_idx)`` per key, so every name gets exactly one row.
     """
+    if one_per_name:
+        payload = F.struct("file_id", "row_idx", "company", "address", "phone", "state")
+        registry_rows = (
+            registry_rows.where(F.col(registry_key_col).isNotNull())
+            .groupBy(registry_key_col).agg(F.min(payload).alias("_r"))
+            .select(registry_key_col, "_r.*")
+        )
     f = final.withColumn("_salt", salt_of(F.col("source_name"), salts=salts))
     r = (
         registry_rows.where(F.col(registry_key_col).isNotNull())

@@ -50,3 +50,19 @@ def test_clean_registry_order(spark):
     assert r["state"] is None
     assert r["zip"] is None
     assert r["phone"] == "555"
+
+
+def test_zip_padding_option(spark):
+    df = spark.createDataFrame([("2169",), ("02169",), ("123",), ("12",)], "v string")
+    got = [r[0] for r in df.select(C.clean_zip(F.col("v"), pad_numeric=True)).collect()]
+    assert got == ["02169", "02169", "00123", None]
+
+
+def test_conform_schema(spark):
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    df = spark.createDataFrame([("a", "b", "x")], "Company string, city string, extra string")
+    target = StructType([StructField("company", StringType()), StructField("phone", StringType()),
+                         StructField("city", StringType())])
+    out = C.conform_schema(df, target, {"Company": "company"})
+    assert out.columns == ["company", "phone", "city"] and tuple(out.first()) == ("a", None, "b")

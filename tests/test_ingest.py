@@ -136,3 +136,10 @@ def test_find_and_resolve_links(spark):
     links = {r[0]: r[1] for r in PG.resolve_links(PG.find_links(pages), pages).collect()}
     assert links == {1: "https://h.example/docs/list.xlsx", 2: "https://cdn.example/a.xls", 3: None,
                      4: "a%20Licensed%20or%20Approved%20Companies.xls", 5: "https://h.example:8443/z.xls?a=1&b=2"}
+
+
+def test_find_links_strict(spark):
+    pages = spark.createDataFrame([(1, "https://h.example/p", '<a href="/x.xls">x</a>')],
+                                  "page_id long, url string, html string")
+    with pytest.raises(ValueError):
+        PG.find_links(pages, strict=True)

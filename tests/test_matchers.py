@@ -151,3 +151,12 @@ def test_matching_plan_has_no_nested_loops_or_python(spark, registry, names):
     plan = T.best_match(tiers.all_pairs())._jdf.queryExecution().executedPlan().toString()
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
+
+
+def test_enrich_one_per_name(spark, registry):
+    final = spark.createDataFrame([("n", "Acorn Insurance Company", 1.0, "EXACT_NORM")],
+                                  "source_name string, registry_name string, score double, method string")
+    final = final.withColumn("target_key", normalize_name(F.col("registry_name"), STOP))
+    reg = RG.filter_type_equals(registry).withColumn("name_key", normalize_name(F.col("company"), STOP))
+    rows = T.enrich_matches(final, reg, "name_key", salts=2, one_per_name=True).collect()
+    assert [r["address"] for r in rows] == ["addr 0"]
