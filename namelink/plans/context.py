@@ -11,7 +11,7 @@ from namelink.operators import carriers as CR
 from namelink.operators import registry as RG
 from namelink.operators import tiers as T
 from namelink.operators.curation import prepare_overrides
-from namelink.session import checkpoint_root
+from namelink.session import work_dir
 from namelink.sources.tables import read_table, stopword_list
 
 # Run date and time of the daily jobs when the caller gives none.
@@ -35,15 +35,17 @@ class MatchContext:
     def table(self, name: str, columns=None) -> DataFrame:
         return read_table(self.spark, self.folder, name, columns)
 
-    def materialize(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` once to the shared checkpoint folder and read it from there.
+    def materialize(self, df: DataFrame, name: str = "stage") -> DataFrame:
+        """Write ``df`` once as Parquet in a new folder below the shared checkpoint folder and read it back.
 
         Used for tables that several later stages read (keyed names, best
-        matches): they are computed once, and the lineage is cut so a lost
-        executor re-reads them instead of recomputing the whole plan.
+        matches): they are computed once, the lineage is cut so a lost
+        executor re-reads them instead of recomputing the whole plan, and the
+        planner sees their real size when choosing join strategies.
         """
-        checkpoint_root(self.spark)
-        return df.checkpoint(eager=True)
+        path = work_dir(self.spark, name)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     # -- inputs ---------------------------------------------------------
     @cached_property
@@ -86,7 +88,7 @@ class MatchContext:
     def source_keyed(self) -> DataFrame:
         """``(source_name, source_key)`` for every distinct carrier name."""
         return self.materialize(
-            CR.keyed_names(self.names, self.stopwords).withColumnRenamed("name_key", "source_key")
+            CR.keyed_names(self.names, self.stopwords).withColumnRenamed("name_key", "source_key"), "source-keys"
         )
 
     @cached_property
@@ -95,7 +97,8 @@ class MatchContext:
         return self.materialize(
             RG.registry_names(self.registry_equals, self.stopwords).select(
                 F.col("company").alias("registry_name"), F.col("name_key").alias("registry_key")
-            )
+            ),
+            "registry-keys",
         )
 
     @cached_property
@@ -109,7 +112,7 @@ class MatchContext:
 
     @cached_property
     def best(self) -> DataFrame:
-        return self.materialize(T.best_match(self.tiers.all_pairs()))
+        return self.materialize(T.best_match(self.tiers.all_pairs()), "best-matches")
 
     @cached_property
     def accepted(self) -> DataFrame:
