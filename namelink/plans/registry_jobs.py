@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from namelink.functions import cleaning as C
 from namelink.operators import registry as RG
+from namelink.operators.aliases import dangling_aliases as find_dangling_aliases
 from namelink.plans import duck_sql
 from namelink.plans.context import MatchContext
 from namelink.sources.tables import read_table, stopword_list
@@ -83,11 +84,9 @@ def registry_key_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def dangling_aliases(spark: SparkSession, folder: str) -> DataFrame:
     """Alias rules whose target names no company of the contains-filtered registry."""
-    from namelink.operators.aliases import dangling_aliases as find
-
     ctx = MatchContext(spark, folder)
     keys = RG.registry_names(ctx.registry_contains, ctx.stopwords)
-    return find(ctx.aliases, keys, ctx.stopwords)
+    return find_dangling_aliases(ctx.aliases, keys, ctx.stopwords)
 
 
 # Reference SQL (DuckDB, input tables registered as views) stating what each job returns.
