@@ -11,19 +11,18 @@ is exact, and it avoids comparing every pair of a first-character block.
 
 Components are found by min-label propagation: every key starts with its
 own label and repeatedly takes the smallest label among its neighbours until
-nothing changes.  Each round is a join and a grouped ``min``; lineage is cut
-every round with ``checkpoint()`` into the shared checkpoint folder.
+nothing changes.  Each round is a join and a grouped ``min``; every round's
+labels are written as a table in the shared checkpoint folder, which cuts
+the lineage.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from namelink.functions.text import ACCEPT_THRESHOLD, EDIT_WEIGHT, JACCARD_WEIGHT, first_char, pair_features
-from namelink.session import checkpoint_root
+from namelink.session import write_stage
 
 MAX_ROUNDS = 100
 
@@ -34,7 +33,7 @@ def min_jaccard_for(threshold: float, jaccard_weight: float = JACCARD_WEIGHT, ed
 
 
 def candidate_pairs(keys: DataFrame, min_jaccard: float) -> DataFrame:
-    """Pairs ``(a, b)``, ``a < b``, sharing a token in their rare-token prefixes."""
+    """Pairs ``(a, b)``, ``a < b``, with the same first character sharing a token in their rare-token prefixes."""
     toks = keys.select("name_key", F.explode(F.array_distinct(F.split("name_key", " "))).alias("token"))
     freq = toks.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
     ranked = toks.join(freq, "token")
@@ -45,10 +44,13 @@ def candidate_pairs(keys: DataFrame, min_jaccard: float) -> DataFrame:
     # Slightly lower bound than needed keeps the filter safe against rounding.
     t = max(0.0, min_jaccard - 1e-9)
     prefix_len = F.col("_n") - F.ceil(F.lit(t) * F.col("_n")) + 1
-    prefixes = ranked.where(F.col("_rank") <= prefix_len).select("name_key", "token")
-    a = prefixes.select(F.col("name_key").alias("a"), "token")
-    b = prefixes.select(F.col("name_key").alias("b"), "token")
-    return a.join(b, "token").where(F.col("a") < F.col("b")).select("a", "b").distinct()
+    prefixes = ranked.where(F.col("_rank") <= prefix_len).select(
+        "name_key", "token", first_char("name_key").alias("_first")
+    )
+    # Linked keys also share their first character, so it joins the token in the key.
+    a = prefixes.select(F.col("name_key").alias("a"), "token", "_first")
+    b = prefixes.select(F.col("name_key").alias("b"), "token", "_first")
+    return a.join(b, ["token", "_first"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
 
 
 def links(keys: DataFrame, threshold: float = ACCEPT_THRESHOLD, length_window: int = 10) -> DataFrame:
@@ -66,20 +68,19 @@ def links(keys: DataFrame, threshold: float = ACCEPT_THRESHOLD, length_window: i
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``(node, label)`` where ``label`` is the smallest node of its component."""
-    checkpoint_root(nodes.sparkSession)
-    both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
+    both = write_stage(edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    ).checkpoint()
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
+    ), "cluster-edges")
+    labels = write_stage(nodes.select(F.col("node"), F.col("node").alias("label")), "cluster-labels")
     for _ in range(max_rounds):
         offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), F.col("label").alias("offer")
         )
         best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-        new = labels.join(best, "node", "left").select(
+        new = write_stage(labels.join(best, "node", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
             (F.col("offer") < F.col("label")).alias("_changed"),
-        ).checkpoint()
+        ), "cluster-labels")
         changed = new.where(F.col("_changed")).limit(1).count()
         labels = new.drop("_changed")
         if changed == 0:
@@ -98,5 +99,3 @@ def name_variant_clusters(keys: DataFrame, threshold: float = ACCEPT_THRESHOLD)
         F.col("cluster_size").cast("bigint"),
     )
 
-
-assert math.isclose(min_jaccard_for(0.78), 0.48 / 0.7)

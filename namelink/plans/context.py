@@ -12,7 +12,7 @@ from namelink.operators import registry as RG
 from namelink.operators import tiers as T
 from namelink.operators.curation import prepare_overrides
 from namelink.operators.two_pass import two_pass_mapping
-from namelink.session import work_dir
+from namelink.session import write_stage
 from namelink.sources.tables import read_table, stopword_list
 
 # Run date and time of the daily jobs when the caller gives none.
@@ -44,9 +44,7 @@ class MatchContext:
         executor re-reads them instead of recomputing the whole plan, and the
         planner sees their real size when choosing join strategies.
         """
-        path = work_dir(self.spark, name)
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return write_stage(df, name)
 
     # -- inputs ---------------------------------------------------------
     @cached_property

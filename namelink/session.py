@@ -55,6 +55,18 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def write_stage(df, name: str):
+    """Write ``df`` as Parquet in a new folder below the shared checkpoint folder and read it back.
+
+    This cuts the lineage (a lost executor re-reads the table instead of
+    recomputing its plan) and gives the planner the table's real size.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def output_root(spark: SparkSession) -> str:
     """Where jobs publish tables: ``spark.namelink.warehouse`` or a run folder under the checkpoint folder."""
     conf = spark.conf.get("spark.namelink.warehouse", None)
