@@ -77,7 +77,7 @@ class MatchContext:
         """Distinct non-NULL carrier names (or the names given to the constructor)."""
         if self._names is not None:
             return self._names.select("source_name")
-        return CR.distinct_names(self.records.select("carrier_name"))
+        return self.materialize(CR.distinct_names(self.records.select("carrier_name")), "source-names")
 
     @cached_property
     def name_counts(self) -> DataFrame:
