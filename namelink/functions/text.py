@@ -165,8 +165,3 @@ def register_sql_functions(spark: SparkSession, stopwords: Iterable[str | None]
         "(SELECT posexplode(array_remove(split(s, ' '), '')) AS (pos, token))"
     )
     return ["normalize_ins_name", "name_edit_distance", "name_tokens"]
-
-
-def with_key(df: DataFrame, name_col: str, key_col: str, stopwords: Iterable[str | None]) -> DataFrame:
-    """Add ``key_col`` holding the key of ``name_col``."""
-    return df.withColumn(key_col, normalize_name(F.col(name_col), stopwords))

@@ -41,12 +41,3 @@ def salted_join(
     b = big.withColumn("_salt", salt_of(*[F.col(c) for c in salt_cols], salts=salts))
     s = replicate(small, salts)
     return b.join(s, list(keys) + ["_salt"], how).drop("_salt")
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast hint for a side whose row count is checked to be at most ``max_rows``.
-
-    Larger inputs are returned unhinted so the planner shuffles them instead.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df

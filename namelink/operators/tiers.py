@@ -40,13 +40,6 @@ class TierConfig:
     min_shared_tokens: int = 1
 
 
-def keyed_side(names: DataFrame, name_col: str, key_col: str, prefix: str) -> DataFrame:
-    """Rename a ``(name, key)`` table to ``(<prefix>_name, <prefix>_key)``, non-NULL keys only."""
-    return names.select(
-        F.col(name_col).alias(f"{prefix}_name"), F.col(key_col).alias(f"{prefix}_key")
-    ).where(F.col(f"{prefix}_key").isNotNull())
-
-
 def match_normalized(source: DataFrame, registry: DataFrame) -> DataFrame:
     """Pairs with equal non-NULL keys; score 1.0, method ``EXACT_NORM``."""
     s = source.where(F.col("source_key").isNotNull())

@@ -41,7 +41,7 @@ def stopword_list(spark: SparkSession, folder: str, batch: int = 1, max_terms: i
     driver; its size is checked first.
     """
     terms = read_table(spark, folder, "stopword_terms", ["term", "batch"]).where(F.col("batch") == batch)
-    n = terms.count()
-    if n > max_terms:
-        raise ValueError(f"stopword batch {batch} has {n} terms, more than {max_terms}")
-    return [r["term"] for r in terms.select("term").collect()]
+    rows = terms.select("term").limit(max_terms + 1).collect()
+    if len(rows) > max_terms:
+        raise ValueError(f"stopword batch {batch} has more than {max_terms} terms")
+    return [r["term"] for r in rows]

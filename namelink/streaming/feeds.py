@@ -32,8 +32,6 @@ from namelink.operators.carriers import RECORD_COLUMNS, utc_day
 from namelink.operators.joins import DEFAULT_SALTS, salt_of
 from namelink.sources.sinks import list_versions, read_version, version_path
 
-LINK_COLUMNS = ("source_name", "registry_name", "score", "method", "n_records")
-
 
 def read_feed(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """A file stream over the Parquet files of ``source_dir`` (oldest files first)."""
