@@ -11,15 +11,14 @@ from namelink.operators import carriers as CR
 from namelink.plans import duck_sql
 from namelink.plans.context import MatchContext
 from namelink.session import output_root
-from namelink.sources.sinks import write_table
+from namelink.sources.sinks import publish
 
 
 def dedupe_carrier_records(spark: SparkSession, folder: str) -> DataFrame:
     """The record feed without re-delivered copies, written as a table and read back."""
     ctx = MatchContext(spark, folder)
     path = f"{output_root(spark)}/carrier_records_dedup"
-    write_table(CR.dedupe_records(ctx.records), path)
-    return spark.read.parquet(path)
+    return publish(CR.dedupe_records(ctx.records), path)
 
 
 def source_names(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from namelink.operators import mappings as MP
 from namelink.operators.curation import merge_stopwords as merge_terms
 from namelink.session import output_root
-from namelink.sources.sinks import read_version, write_table, write_version
+from namelink.sources.sinks import publish, read_version, write_table, write_version
 from namelink.sources.tables import read_table
 
 
@@ -55,8 +55,7 @@ def merge_stopwords(spark: SparkSession, folder: str) -> DataFrame:
     terms = read_table(spark, folder, "stopword_terms", ["term", "batch"])
     merged = merge_terms(terms.where(F.col("batch") == 1), terms.where(F.col("batch") == 2))
     path = f"{output_root(spark)}/stopword_terms"
-    write_table(merged, path)
-    return spark.read.parquet(path)
+    return publish(merged, path)
 
 
 # Reference SQL (DuckDB, input tables registered as views) stating what each job returns.

@@ -9,10 +9,10 @@ from namelink.functions import cleaning as C
 from namelink.operators.registry import filter_type_contains
 from namelink.operators.two_pass import publishable, two_pass_mapping
 from namelink.plans.context import DEFAULT_RUN_DATE, MatchContext
-from namelink.session import output_root
+from namelink.session import output_root, write_stage
 from namelink.sources import pages as PG
 from namelink.sources import workbooks as WB
-from namelink.sources.sinks import write_partition, write_table
+from namelink.sources.sinks import publish, write_table
 from namelink.sources.tables import read_table
 
 
@@ -47,7 +47,7 @@ def archive_names(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_
     return wb.select("file_id", WB.archive_name(F.col("url"), F.col("content"), run_date).alias("archive_name"))
 
 
-def archive_payloads(workbooks: DataFrame, path: str, run_date: str) -> None:
+def archive_payloads(workbooks: DataFrame, path: str, run_date: str) -> DataFrame:
     """Write every payload under the run date; a rerun replaces only that date's partition."""
     out = workbooks.select(
         "file_id",
@@ -56,15 +56,14 @@ def archive_payloads(workbooks: DataFrame, path: str, run_date: str) -> None:
         F.length("content").cast("bigint").alias("n_bytes"),
         "content",
     )
-    write_partition(out, path, "run_date")
+    return publish(out, path, "run_date")
 
 
 def archive_workbooks(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Every payload archived under the run date, read back from the archive."""
     path = f"{output_root(spark)}/workbook_archive"
-    archive_payloads(_workbooks(spark, folder), path, run_date)
-    back = spark.read.parquet(path).where(F.col("run_date") == F.to_date(F.lit(run_date)))
-    return back.select("file_id", "run_date", "archive_name", "n_bytes", "content")
+    return archive_payloads(_workbooks(spark, folder), path, run_date).select(
+        "file_id", "run_date", "archive_name", "n_bytes", "content")
 
 
 class Decoded:
@@ -73,9 +72,11 @@ class Decoded:
     def __init__(self, spark: SparkSession, workbooks: DataFrame, path: str | None = None):
         self.spark = spark
         self.workbooks = workbooks
-        self.path = path or f"{output_root(spark)}/decoded_workbooks"
-        write_table(WB.decode_workbooks(workbooks), self.path)
-        self.decoded = spark.read.parquet(self.path)
+        if path is None:
+            self.decoded = write_stage(WB.decode_workbooks(workbooks), "decoded-workbooks")
+        else:
+            write_table(WB.decode_workbooks(workbooks), path)
+            self.decoded = spark.read.parquet(path)
 
     @property
     def grid(self) -> DataFrame:
@@ -149,11 +150,8 @@ def refresh(spark: SparkSession, workbooks: DataFrame, root: str, run_date: str)
     decoded = Decoded(spark, workbooks, f"{root}/decoded_workbooks/run_date={run_date}")
     write_table(decoded.unreadable.withColumn("run_date", F.to_date(F.lit(run_date))),
                 f"{root}/unreadable_workbooks/run_date={run_date}")
-    write_partition(build_snapshot(decoded, run_date), f"{root}/registry_snapshot", "snapshot_date")
-    snap = spark.read.parquet(f"{root}/registry_snapshot")
-    return snap.where(F.col("snapshot_date") == F.to_date(F.lit(run_date))).select(
-        "file_id", "row_idx", *C.REGISTRY_COLUMNS, "update_dt", "snapshot_date"
-    )
+    snap = publish(build_snapshot(decoded, run_date), f"{root}/registry_snapshot", "snapshot_date")
+    return snap.select("file_id", "row_idx", *C.REGISTRY_COLUMNS, "update_dt", "snapshot_date")
 
 
 def refresh_registry(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
@@ -168,9 +166,7 @@ def daily_mapping_run(spark: SparkSession, folder: str, run_date: str = DEFAULT_
     ctx = MatchContext(spark, folder, run_date=run_date)
     mapping = two_pass_mapping(ctx.names, filter_type_contains(snapshot), ctx.aliases, ctx.stopwords,
                                run_date, ctx.cfg.salts)
-    path = f"{root}/mapping"
-    write_table(publishable(mapping), path)
-    return spark.read.parquet(path)
+    return publish(publishable(mapping), f"{root}/mapping")
 
 
 # Reference SQL (DuckDB, input tables registered as views) stating what each job returns.

@@ -12,7 +12,7 @@ from namelink.operators.registry import registry_names
 from namelink.plans import duck_sql
 from namelink.plans.context import MatchContext
 from namelink.session import output_root
-from namelink.sources.sinks import write_table
+from namelink.sources.sinks import publish, write_table
 
 _PAIR = list(T.PAIR_COLUMNS)
 
@@ -72,8 +72,7 @@ def prepare_overrides(spark: SparkSession, folder: str) -> DataFrame:
     ctx = MatchContext(spark, folder)
     root = output_root(spark)
     write_table(ctx.overrides.quarantine, f"{root}/override_quarantine")
-    write_table(ctx.overrides.valid, f"{root}/overrides")
-    return spark.read.parquet(f"{root}/overrides").select(*OVERRIDE_COLUMNS)
+    return publish(ctx.overrides.valid, f"{root}/overrides").select(*OVERRIDE_COLUMNS)
 
 
 def match_overrides(spark: SparkSession, folder: str) -> DataFrame:

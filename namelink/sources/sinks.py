@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from namelink.session import write_stage
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -22,6 +24,23 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def publish(df: DataFrame, path: str, partition_col: str | None = None) -> DataFrame:
+    """Replace the table at ``path`` with ``df`` and return this run's rows.
+
+    The rows are first written once to a new folder below the shared
+    checkpoint folder; the published table is written from that copy, and the
+    returned DataFrame reads the copy, so it stays valid even when a later run
+    replaces the published table.  With ``partition_col`` only the partitions
+    present in ``df`` are replaced.
+    """
+    stage = write_stage(df, "publish")
+    if partition_col is None:
+        write_table(stage, path)
+    else:
+        write_partition(stage, path, partition_col)
+    return stage
+
+
 def write_partition(df: DataFrame, path: str, partition_col: str) -> None:
     """Write ``df`` partitioned by ``partition_col``; only partitions present in ``df`` are replaced."""
     (
