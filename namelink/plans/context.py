@@ -77,7 +77,7 @@ class MatchContext:
         """Distinct non-NULL carrier names (or the names given to the constructor)."""
         if self._names is not None:
             return self._names.select("source_name")
-        return self.materialize(CR.distinct_names(self.records.select("carrier_name")), "source-names")
+        return self.source_keyed.select("source_name")
 
     @cached_property
     def name_counts(self) -> DataFrame:
@@ -86,8 +86,12 @@ class MatchContext:
     @cached_property
     def source_keyed(self) -> DataFrame:
         """``(source_name, source_key)`` for every distinct carrier name."""
+        names = (
+            self._names.select("source_name") if self._names is not None
+            else CR.distinct_names(self.records.select("carrier_name"))
+        )
         return self.materialize(
-            CR.keyed_names(self.names, self.stopwords).withColumnRenamed("name_key", "source_key"), "source-keys"
+            CR.keyed_names(names, self.stopwords).withColumnRenamed("name_key", "source_key"), "source-keys"
         )
 
     @cached_property
