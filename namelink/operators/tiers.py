@@ -9,10 +9,13 @@ nested loop or cartesian product:
 
 * the prefix tier expands each key into its prefixes and joins them to whole
   keys of the other side (work grows with total key length plus output);
-* the fuzzy tier blocks on ``(first character, length bucket)`` where a
-  bucket is ``floor(length / 11)`` and each registry key is copied to its own
-  and both neighbouring buckets, so two keys whose lengths differ by at most
-  10 always meet; source rows are salted so one hot block spreads over tasks.
+* the fuzzy tier's candidate blocks are ``(first character, length bucket)``
+  where a bucket is ``floor(length / 11)`` and each registry key is copied to
+  its own and both neighbouring buckets, so two keys whose lengths differ by
+  at most 10 always meet; source rows are salted so one hot block spreads
+  over tasks;
+* scoring only needs block pairs that share a token, so those are found by
+  joining on ``(token, first character)`` instead of listing whole blocks.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from namelink.functions.text import ACCEPT_THRESHOLD, first_char, pair_features
+from namelink.functions.text import ACCEPT_THRESHOLD, first_char, pair_features, split_tokens
 from namelink.operators.joins import DEFAULT_SALTS, salt_of
 
 PAIR_COLUMNS = ("source_name", "registry_name", "score", "method")
@@ -113,6 +116,37 @@ def block_candidates(source: DataFrame, registry: DataFrame, cfg: TierConfig = T
     return joined.select("source_name", "registry_name", "source_key", "registry_key")
 
 
+def token_candidates(source: DataFrame, registry: DataFrame, cfg: TierConfig = TierConfig()) -> DataFrame:
+    """The block pairs that share at least one token, found without listing the whole blocks.
+
+    Each key is exploded into its distinct tokens; keys meet on ``(token, first
+    character)`` and the length window is checked on the pair.  A pair sharing
+    several tokens meets several times and is deduplicated.  The result equals
+    ``block_candidates`` restricted to pairs sharing a token, which are the
+    only pairs the fuzzy tier scores, while the work grows with the pairs that
+    share a token rather than with the square of a first-character block.
+    """
+    def tokens(df: DataFrame, name: str, key: str, prefix: str) -> DataFrame:
+        return df.where(F.col(key).isNotNull()).select(
+            name, key,
+            F.explode(F.array_distinct(split_tokens(key))).alias(f"{prefix}tok"),
+            first_char(key).alias(f"{prefix}first"),
+            F.length(key).alias(f"{prefix}len"),
+        )
+
+    s = tokens(source, "source_name", "source_key", "_s").withColumn(
+        "_salt", salt_of(F.col("source_name"), salts=cfg.salts))
+    r = tokens(registry, "registry_name", "registry_key", "_r").withColumn(
+        "_rsalt", F.explode(F.sequence(F.lit(0), F.lit(cfg.salts - 1))))
+    joined = s.join(
+        r,
+        (s._stok == r._rtok) & (s._sfirst == r._rfirst) & (s._salt == r._rsalt)
+        & (F.abs(s._slen - r._rlen) <= cfg.length_window),
+    )
+    return joined.select("source_name", "registry_name", "source_key", "registry_key").dropDuplicates(
+        ["source_name", "registry_name"])
+
+
 def score_candidates(candidates: DataFrame, cfg: TierConfig = TierConfig()) -> DataFrame:
     """Token counts, Jaccard, edit distance and blended score; pairs sharing too few tokens are dropped."""
     feats = pair_features(F.col("source_key"), F.col("registry_key"))
@@ -149,7 +183,8 @@ def run_tiers(source: DataFrame, registry: DataFrame, cfg: TierConfig = TierConf
     prefix = match_prefix(rest1, registry)
     rest2 = unmatched(rest1, prefix)
     candidates = block_candidates(rest2, registry, cfg)
-    fuzzy = score_candidates(candidates, cfg)
+    sharing = token_candidates(rest2, registry, cfg) if cfg.min_shared_tokens >= 1 else candidates
+    fuzzy = score_candidates(sharing, cfg)
     return TierResult(exact, prefix, candidates, fuzzy)
 
 

@@ -160,3 +160,16 @@ def test_enrich_one_per_name(spark, registry):
     reg = RG.filter_type_equals(registry).withColumn("name_key", normalize_name(F.col("company"), STOP))
     rows = T.enrich_matches(final, reg, "name_key", salts=2, one_per_name=True).collect()
     assert [r["address"] for r in rows] == ["addr 0"]
+
+
+def test_token_candidates_equal_sharing_block_pairs(spark):
+    rng = random.Random(5)
+    words = ["AB", "CD", "A", "B", "ABC", "CA"]
+    make = lambda n: sorted({" ".join(rng.choice(words) for _ in range(rng.randint(1, 5))) for _ in range(n)})
+    src, reg = make(60), make(60)
+    s = spark.createDataFrame([(f"s{k}", k) for k in src], "source_name string, source_key string")
+    r = spark.createDataFrame([(f"r{k}", k) for k in reg], "registry_name string, registry_key string")
+    got = {(x[0], x[1]) for x in T.token_candidates(s, r, T.TierConfig(salts=3)).collect()}
+    want = {(f"s{a}", f"r{b}") for a in src for b in reg
+            if a[0] == b[0] and abs(len(a) - len(b)) <= 10 and set(a.split()) & set(b.split())}
+    assert got == want
