@@ -41,3 +41,8 @@ def salted_join(
     b = big.withColumn("_salt", salt_of(*[F.col(c) for c in salt_cols], salts=salts))
     s = replicate(small, salts)
     return b.join(s, list(keys) + ["_salt"], how).drop("_salt")
+
+
+def fits(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from namelink.functions.text import ACCEPT_THRESHOLD, first_char, pair_features, split_tokens
-from namelink.operators.joins import DEFAULT_SALTS, salt_of
+from namelink.operators.joins import DEFAULT_SALTS, fits, salt_of
 
 PAIR_COLUMNS = ("source_name", "registry_name", "score", "method")
 LENGTH_WINDOW = 10
@@ -41,6 +41,10 @@ class TierConfig:
     threshold: float = ACCEPT_THRESHOLD
     salts: int = DEFAULT_SALTS
     min_shared_tokens: int = 1
+    # Registries with at most this many distinct names are broadcast to the name
+    # side (no shuffle of the expanded name rows, no salting needed); larger ones
+    # are shuffled with salting.
+    broadcast_names: int = 200_000
 
 
 def match_normalized(source: DataFrame, registry: DataFrame) -> DataFrame:
@@ -64,7 +68,7 @@ def _prefixes(df: DataFrame, key_col: str, proper: bool) -> DataFrame:
     return expanded
 
 
-def match_prefix(source: DataFrame, registry: DataFrame) -> DataFrame:
+def match_prefix(source: DataFrame, registry: DataFrame, broadcast: bool = False) -> DataFrame:
     """Pairs where one key is a literal character prefix of the other; score 0.85, ``STARTS_WITH``.
 
     Registry keys that are a prefix of the source key (any length, the full
@@ -73,7 +77,8 @@ def match_prefix(source: DataFrame, registry: DataFrame) -> DataFrame:
     """
     s = source.where(F.col("source_key").isNotNull())
     r = registry.where(F.col("registry_key").isNotNull())
-    reg_in_src = _prefixes(s, "source_key", proper=False).join(r, F.col("_prefix") == F.col("registry_key"))
+    r_side = F.broadcast(r) if broadcast else r
+    reg_in_src = _prefixes(s, "source_key", proper=False).join(r_side, F.col("_prefix") == F.col("registry_key"))
     src_in_reg = _prefixes(r, "registry_key", proper=True).join(s, F.col("_prefix") == F.col("source_key"))
     cols = ["source_name", "registry_name", "source_key", "registry_key"]
     pairs = reg_in_src.select(*cols).unionByName(src_in_reg.select(*cols))
@@ -88,15 +93,17 @@ def unmatched(source: DataFrame, *tiers: DataFrame) -> DataFrame:
     return out
 
 
-def block_candidates(source: DataFrame, registry: DataFrame, cfg: TierConfig = TierConfig()) -> DataFrame:
+def block_candidates(source: DataFrame, registry: DataFrame, cfg: TierConfig = TierConfig(),
+                     broadcast: bool = False) -> DataFrame:
     """All pairs with the same first key character and key lengths within ``length_window``."""
     width = cfg.length_window + 1
+    salts = 1 if broadcast else cfg.salts
     s = (
         source.where(F.col("source_key").isNotNull())
         .withColumn("_first", first_char("source_key"))
         .withColumn("_len", F.length("source_key"))
         .withColumn("_bucket", F.floor(F.col("_len") / width))
-        .withColumn("_salt", salt_of(F.col("source_name"), salts=cfg.salts))
+        .withColumn("_salt", salt_of(F.col("source_name"), salts=salts))
     )
     r = (
         registry.where(F.col("registry_key").isNotNull())
@@ -106,8 +113,10 @@ def block_candidates(source: DataFrame, registry: DataFrame, cfg: TierConfig = T
             "_rbucket",
             F.explode(F.array(*[F.floor(F.col("_rlen") / width) + d for d in (-1, 0, 1)])),
         )
-        .withColumn("_rsalt", F.explode(F.sequence(F.lit(0), F.lit(cfg.salts - 1))))
+        .withColumn("_rsalt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
+    if broadcast:
+        r = F.broadcast(r)
     joined = s.join(
         r,
         (s._first == r._rfirst) & (s._bucket == r._rbucket) & (s._salt == r._rsalt)
@@ -116,7 +125,8 @@ def block_candidates(source: DataFrame, registry: DataFrame, cfg: TierConfig = T
     return joined.select("source_name", "registry_name", "source_key", "registry_key")
 
 
-def token_candidates(source: DataFrame, registry: DataFrame, cfg: TierConfig = TierConfig()) -> DataFrame:
+def token_candidates(source: DataFrame, registry: DataFrame, cfg: TierConfig = TierConfig(),
+                     broadcast: bool = False) -> DataFrame:
     """The block pairs that share at least one token, found without listing the whole blocks.
 
     Each key is exploded into its distinct tokens; keys meet on ``(token, first
@@ -134,10 +144,13 @@ def token_candidates(source: DataFrame, registry: DataFrame, cfg: TierConfig = T
             F.length(key).alias(f"{prefix}len"),
         )
 
+    salts = 1 if broadcast else cfg.salts
     s = tokens(source, "source_name", "source_key", "_s").withColumn(
-        "_salt", salt_of(F.col("source_name"), salts=cfg.salts))
+        "_salt", salt_of(F.col("source_name"), salts=salts))
     r = tokens(registry, "registry_name", "registry_key", "_r").withColumn(
-        "_rsalt", F.explode(F.sequence(F.lit(0), F.lit(cfg.salts - 1))))
+        "_rsalt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    if broadcast:
+        r = F.broadcast(r)
     joined = s.join(
         r,
         (s._stok == r._rtok) & (s._sfirst == r._rfirst) & (s._salt == r._rsalt)
@@ -177,13 +190,19 @@ class TierResult:
 
 
 def run_tiers(source: DataFrame, registry: DataFrame, cfg: TierConfig = TierConfig()) -> TierResult:
-    """Exact, then prefix for the rest, then blocked fuzzy scoring for what is left."""
+    """Exact, then prefix for the rest, then blocked fuzzy scoring for what is left.
+
+    The registry's size is checked once: a registry of at most
+    ``cfg.broadcast_names`` names is broadcast to the joins, a larger one is
+    shuffled with salting.
+    """
+    small = cfg.broadcast_names > 0 and fits(registry, cfg.broadcast_names)
     exact = match_normalized(source, registry)
     rest1 = unmatched(source, exact)
-    prefix = match_prefix(rest1, registry)
+    prefix = match_prefix(rest1, registry, small)
     rest2 = unmatched(rest1, prefix)
-    candidates = block_candidates(rest2, registry, cfg)
-    sharing = token_candidates(rest2, registry, cfg) if cfg.min_shared_tokens >= 1 else candidates
+    candidates = block_candidates(rest2, registry, cfg, small)
+    sharing = token_candidates(rest2, registry, cfg, small) if cfg.min_shared_tokens >= 1 else candidates
     fuzzy = score_candidates(sharing, cfg)
     return TierResult(exact, prefix, candidates, fuzzy)
 
