@@ -92,18 +92,23 @@ def exact_jaccard(a: F.Column, b: F.Column) -> F.Column:
 
 
 def minhash_pairs(source: DataFrame, registry: DataFrame, min_jaccard: float = 0.5, bands: int = 20,
-                  rows: int = 3, salts: int = DEFAULT_SALTS) -> DataFrame:
+                  rows: int = 3, salts: int = DEFAULT_SALTS, broadcast: bool = False) -> DataFrame:
     """Pairs whose keys collide in some MinHash band and whose exact token Jaccard is at least ``min_jaccard``.
 
     With 20 bands of 3 rows a pair at Jaccard 0.686 collides with probability
     above 0.999.  Source rows are salted so a crowded band bucket is split
-    over tasks.
+    over tasks; with ``broadcast`` (a registry checked to be small) the
+    registry bands are broadcast instead and no salting is needed.
     """
+    if broadcast:
+        salts = 1
     s = _bands(source.where(F.col("source_key").isNotNull()).select("source_name", "source_key"),
                "source_key", bands, rows).withColumn("_salt", salt_of(F.col("source_name"), salts=salts))
     r = _bands(registry.where(F.col("registry_key").isNotNull()).select("registry_name", "registry_key"),
                "registry_key", bands, rows)
     r = r.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    if broadcast:
+        r = F.broadcast(r)
     cand = s.join(r, ["_band", "_h", "_salt"]).select("source_name", "registry_name", "source_key", "registry_key")
     cand = cand.dropDuplicates(["source_name", "registry_name"])
     scored = cand.withColumn("jaccard", exact_jaccard(F.col("source_key"), F.col("registry_key")))

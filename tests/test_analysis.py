@@ -112,3 +112,14 @@ def test_review_queue_scores(spark, medium):
     assert sorted(r["source_name"] for r in out) == sorted(r[0] for r in review_queue(ctx.best, ctx.final)
                                                           .select("source_name").collect())
     assert all((r["p_accept"] >= 0.5) == r["predicted"] for r in out)
+
+
+def test_minhash_paths_agree(spark, medium):
+    from namelink.operators import approx as AP
+    from namelink.operators.tiers import unmatched
+
+    ctx = MatchContext(spark, medium)
+    rest = unmatched(unmatched(ctx.source_keyed, ctx.tiers.exact), ctx.tiers.prefix)
+    salted = sorted(map(tuple, AP.minhash_pairs(rest, ctx.tiered_registry, salts=4).collect()))
+    broadcast = sorted(map(tuple, AP.minhash_pairs(rest, ctx.tiered_registry, broadcast=True).collect()))
+    assert salted == broadcast and salted
