@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from namelink.llm.texts import SpanHasher, fold_ascii_case, mix64, text_bytes, text_slices, word_table, words
@@ -67,6 +67,12 @@ def _signed(keys: np.ndarray) -> np.ndarray:
     return (keys ^ np.uint64(1 << 63)).view(np.int64)
 
 
+def _spot(column: str) -> tuple[Column, Column]:
+    """The place of an n-gram in its set, and the set's size."""
+    return (F.expr(f"shiftright({column}, 32)").alias("place"),
+            F.expr(f"{column} & {(1 << 32) - 1}L").alias("n"))
+
+
 def _global_order(docs: DataFrame, size: int) -> tuple[np.ndarray, list[int]]:
     """The rank of each cell of n-gram hashes, rare ones first, and the ranks at which fragments start.
 
@@ -130,24 +136,28 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
             rows = []
             for doc, keys in zip(batch.column(0).to_pylist(), sets(batch.column(1))):
                 cuts = [*np.searchsorted(keys, starts).tolist(), len(keys)]
-                rows += [(doc, f, _signed(keys[a:b])) for f, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-            columns = zip(*rows) if rows else ([], [], [])
-            types = (pa.int64(), pa.int32(), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["id", "fragment", "keys"])
+                rows += [(doc, len(keys), f, _signed(keys[a:b])) for f, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+            columns = zip(*rows) if rows else ([], [], [], [])
+            types = (pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["id", "n", "fragment", "keys"])
 
     sets = write_stage(docs.mapInArrow(prefixes, "doc_id long, n long, sum long, xor long, prefix array<long>"), "ngram-sets")
     same = ["n", "sum", "xor"]
     classes = sets.where("n > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("id"), F.first("prefix").alias("prefix"))
-    entries = classes.select("id", "n", F.posexplode("prefix").alias("place", "gram"))
+    # One number holds an n-gram's place and its set's size: this is the largest shuffle, so its rows are kept short.
+    entries = classes.select("id", "n", F.posexplode("prefix").alias("place", "gram")).select(
+        "gram", "id", F.expr("shiftleft(cast(place as long), 32) + n").alias("spot"))
     by_gram = Window.partitionBy("gram")
-    shared = write_stage(
-        entries.withColumn("holders", F.count("*").over(by_gram))
-        .withColumn("centre", F.min(F.struct("place", "n", "id")).over(by_gram)).where("holders > 1"), "shared-ngrams")
+    spots = entries.withColumn("first", F.min("id").over(by_gram)).withColumn("last", F.max("id").over(by_gram))
+    shared = write_stage(spots.where("first < last").drop("first", "last"), "shared-ngrams")
+    shared = shared.withColumn("centre", F.min(F.struct("spot", "id")).over(by_gram)).select(
+        "gram", "id", *_spot("spot"), F.col("centre.id").alias("centre_id"),
+        *[c.alias(f"centre_{name}") for c, name in zip(_spot("centre.spot"), ("place", "n"))])
 
     wanted = shared.select("id").distinct()
     parts = write_stage(
-        docs.join(wanted, docs["doc_id"] == wanted["id"], "left_semi").dropDuplicates(["doc_id"])
-        .mapInArrow(segments, "id long, fragment int, keys array<long>"), "ngram-fragments")
+        docs.join(wanted, docs["doc_id"] == wanted["id"], "left_semi")
+        .mapInArrow(segments, "id long, n long, fragment int, keys array<long>"), "ngram-fragments")
 
     # What is left of both sets from a shared n-gram on must suffice for the threshold; so must their sizes.
     possible = (f"least(a_n - a_place, b_n - b_place) * {100 + percent} >= {percent} * (a_n + b_n)"
@@ -155,10 +165,12 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs ``(a, b, a_n, b_n)`` that reach the threshold, by the sum of their fragments' overlaps."""
-        left = parts.select(F.col("id").alias("a"), "fragment", F.col("keys").alias("a_keys"))
-        right = parts.select(F.col("id").alias("b"), "fragment", F.col("keys").alias("b_keys"))
-        overlaps = pairs.join(left, "a").join(right, ["b", "fragment"]).select(
-            "a", "b", "a_n", "b_n", F.size(F.array_intersect("a_keys", "b_keys")).alias("common"))
+        left = parts.select(F.col("id").alias("a"), F.col("n").alias("a_n"), "fragment", F.col("keys").alias("a_keys"))
+        right = parts.select(F.col("id").alias("b"), F.col("n").alias("b_n"), "fragment", F.col("keys").alias("b_keys"))
+        overlaps = pairs.join(left, ["a", "a_n"]).join(right, ["b", "b_n", "fragment"]).select(
+            "a", "b", "a_n", "b_n", "fragment", F.size(F.array_intersect("a_keys", "b_keys")).alias("common"))
+        # Rows that repeat an id repeat its fragments, which count once.
+        overlaps = overlaps.groupBy("a", "b", "a_n", "b_n", "fragment").agg(F.max("common").alias("common"))
         return overlaps.groupBy("a", "b", "a_n", "b_n").agg(F.sum("common").alias("common")).where(
             f"common * {100 + percent} >= {percent} * (a_n + b_n)").select("a", "b")
 
@@ -166,8 +178,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         return rows.select("gram", *more, *[F.col(c).alias(f"{name}_{c}") for c in ("id", "n", "place")])
 
     to_centre = shared.select(
-        F.col("id").alias("a"), F.col("centre.id").alias("b"), F.col("n").alias("a_n"), F.col("centre.n").alias("b_n"),
-        F.col("place").alias("a_place"), F.col("centre.place").alias("b_place"))
+        F.col("id").alias("a"), F.col("centre_id").alias("b"), F.col("n").alias("a_n"), F.col("centre_n").alias("b_n"),
+        F.col("place").alias("a_place"), F.col("centre_place").alias("b_place"))
     pairs = to_centre.where(f"a <> b and {possible}").select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
         F.expr("if(a < b, a_n, b_n)").alias("a_n"), F.expr("if(a < b, b_n, a_n)").alias("b_n")).distinct()
