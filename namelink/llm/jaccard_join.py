@@ -22,7 +22,7 @@ from namelink.llm.texts import SpanHasher, fold_ascii_case, mix64, text_bytes, t
 from namelink.operators.components import connected_components
 from namelink.session import ship_package, write_stage
 
-CELL_BITS = 16
+CELL_BITS = 18
 FRAGMENTS = 8
 _TOP = np.uint64(64 - CELL_BITS)
 
@@ -76,7 +76,7 @@ def _spot(column: str) -> tuple[Column, Column]:
 def _global_order(docs: DataFrame, size: int) -> tuple[np.ndarray, list[int]]:
     """The rank of each cell of n-gram hashes, rare ones first, and the ranks at which fragments start.
 
-    N-grams are counted in 2**16 cells over all texts, so the table that tasks
+    N-grams are counted in 2**18 cells over all texts, so the table that tasks
     get has a fixed size.  Any order gives the same links; rare ones first gives
     few candidates.
     """
@@ -150,19 +150,26 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     by_gram = Window.partitionBy("gram")
     spots = entries.withColumn("first", F.min("id").over(by_gram)).withColumn("last", F.max("id").over(by_gram))
     shared = write_stage(spots.where("first < last").drop("first", "last"), "shared-ngrams")
-    shared = shared.withColumn("centre", F.min(F.struct("spot", "id")).over(by_gram)).select(
-        "gram", "id", *_spot("spot"), F.col("centre.id").alias("centre_id"),
-        *[c.alias(f"centre_{name}") for c, name in zip(_spot("centre.spot"), ("place", "n"))])
+    shared = shared.select("gram", "id", *_spot("spot"))
+
+    # What is left of both sets from a shared n-gram on must suffice for the threshold; so must their sizes.
+    possible = (f"least(a_n - a_place, b_n - b_place) * {100 + percent} >= {percent} * (a_n + b_n)"
+                f" and 100 * least(a_n, b_n) >= {percent} * greatest(a_n, b_n)")
+
+    def side(rows: DataFrame, name: str, *more: str) -> DataFrame:
+        return rows.select("gram", *more, *[F.col(c).alias(f"{name}_{c}") for c in ("id", "n", "place")])
+
+    partnered = side(shared, "a").alias("a").join(
+        side(shared, "b").alias("b"), F.expr(f"a.gram = b.gram and a_id <> b_id and {possible}"), "left_semi")
+    shared = write_stage(
+        partnered.select("gram", F.col("a_id").alias("id"), F.col("a_n").alias("n"), F.col("a_place").alias("place"))
+        .withColumn("centre", F.min(F.struct("place", "n", "id")).over(by_gram)), "partnered-ngrams")
 
     wanted = shared.select("id").distinct()
     parts = write_stage(
         docs.join(wanted, docs["doc_id"] == wanted["id"], "left_semi")
         .mapInArrow(segments, "id long, n long, fragment int, keys array<long>"), "ngram-fragments")
 
-    # What is left of both sets from a shared n-gram on must suffice for the threshold; so must their sizes.
-    possible = (f"least(a_n - a_place, b_n - b_place) * {100 + percent} >= {percent} * (a_n + b_n)"
-                f" and 100 * least(a_n, b_n) >= {percent} * greatest(a_n, b_n)")
-
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs ``(a, b, a_n, b_n)`` that reach the threshold, by the sum of their fragments' overlaps."""
         left = parts.select(F.col("id").alias("a"), F.col("n").alias("a_n"), "fragment", F.col("keys").alias("a_keys"))
@@ -174,12 +181,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         return overlaps.groupBy("a", "b", "a_n", "b_n").agg(F.sum("common").alias("common")).where(
             f"common * {100 + percent} >= {percent} * (a_n + b_n)").select("a", "b")
 
-    def side(rows: DataFrame, name: str, *more: str) -> DataFrame:
-        return rows.select("gram", *more, *[F.col(c).alias(f"{name}_{c}") for c in ("id", "n", "place")])
-
     to_centre = shared.select(
-        F.col("id").alias("a"), F.col("centre_id").alias("b"), F.col("n").alias("a_n"), F.col("centre_n").alias("b_n"),
-        F.col("place").alias("a_place"), F.col("centre_place").alias("b_place"))
+        F.col("id").alias("a"), F.col("centre.id").alias("b"), F.col("n").alias("a_n"), F.col("centre.n").alias("b_n"),
+        F.col("place").alias("a_place"), F.col("centre.place").alias("b_place"))
     pairs = to_centre.where(f"a <> b and {possible}").select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
         F.expr("if(a < b, a_n, b_n)").alias("a_n"), F.expr("if(a < b, b_n, a_n)").alias("b_n")).distinct()
