@@ -13,15 +13,11 @@ from pyspark.sql import functions as F
 
 from namelink.functions.text import normalize_name
 
-MAX_PATTERN_RULES = 1_000
 
-
-def pattern_rules(aliases: DataFrame, max_rules: int = MAX_PATTERN_RULES) -> list[tuple[int, str, str]]:
+def pattern_rules(aliases: DataFrame) -> list[tuple[int, str, str]]:
     """``(rule_id, regex, target_name)`` of the pattern rules, lowest id first."""
     pats = aliases.where(F.col("is_pattern")).select("rule_id", "source_name", "target_name")
-    rows = pats.limit(max_rules + 1).collect()
-    if len(rows) > max_rules:
-        raise ValueError(f"more than {max_rules} pattern alias rules")
+    rows = pats.collect()  # a small curated table
     rows.sort(key=lambda r: r["rule_id"])
     return [(r["rule_id"], r["source_name"], r["target_name"]) for r in rows]
 

@@ -9,11 +9,7 @@ keys hold them (rarest first), and two keys reaching that Jaccard must share
 a token within the first ``|x| - ceil(t * |x|) + 1`` tokens of each.  This
 is exact, and it avoids comparing every pair of a first-character block.
 
-Components are found by min-label propagation: every key starts with its
-own label and repeatedly takes the smallest label among its neighbours until
-nothing changes.  Each round is a join and a grouped ``min``; every round's
-labels are written as a table in the shared checkpoint folder, which cuts
-the lineage.
+A cluster is a connected component of the links, named by its smallest key.
 """
 
 from __future__ import annotations
@@ -22,10 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from namelink.functions.text import ACCEPT_THRESHOLD, EDIT_WEIGHT, JACCARD_WEIGHT, first_char, pair_features
+from namelink.operators.components import connected_components
 from namelink.session import write_stage
 
-MAX_ROUNDS = 100
-
 
 def min_jaccard_for(threshold: float, jaccard_weight: float = JACCARD_WEIGHT, edit_weight: float = EDIT_WEIGHT) -> float:
     """Least token Jaccard that can still reach ``threshold`` (the edit term is at most ``edit_weight``)."""
@@ -66,33 +61,13 @@ def links(keys: DataFrame, threshold: float = ACCEPT_THRESHOLD, length_window: i
     return pairs.where(ok).select("a", "b")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``(node, label)`` where ``label`` is the smallest node of its component."""
-    both = write_stage(edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    ), "cluster-edges")
-    labels = write_stage(nodes.select(F.col("node"), F.col("node").alias("label")), "cluster-labels")
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), F.col("label").alias("offer")
-        )
-        best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-        new = write_stage(labels.join(best, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_changed"),
-        ), "cluster-labels")
-        changed = new.where(F.col("_changed")).limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-
-
 def name_variant_clusters(keys: DataFrame, threshold: float = ACCEPT_THRESHOLD) -> DataFrame:
     """``(name_key, cluster_key, cluster_size)`` for every distinct non-NULL key."""
     nodes = keys.where(F.col("name_key").isNotNull()).select("name_key").distinct()
-    edges = links(nodes, threshold)
-    comp = connected_components(nodes.select(F.col("name_key").alias("node")), edges)
+    linked = connected_components(links(nodes, threshold)).withColumnRenamed("id", "name_key")
+    comp = write_stage(nodes.join(linked, "name_key", "left").select(
+        F.col("name_key").alias("node"), F.coalesce("component", "name_key").alias("label")
+    ), "cluster-labels")
     sizes = comp.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comp.join(sizes, "label").select(
         F.col("node").alias("name_key"), F.col("label").alias("cluster_key"),

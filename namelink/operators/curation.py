@@ -13,9 +13,9 @@ OVERRIDE_COLUMNS = ("source_name", "source_key", "registry_id", "registry_name",
 def merge_stopwords(current: DataFrame, proposal: DataFrame, new_batch: int = 2) -> DataFrame:
     """Current ``(term, batch)`` rows plus each new, non-empty proposed term, compared exactly.
 
-    Idempotent: merging the same proposal into the result adds nothing.
+    One row per term; NULL terms are dropped.  Idempotent: merging the same proposal into the result adds nothing.
     """
-    cur = current.select("term", F.col("batch").cast("int").alias("batch"))
+    cur = current.where(F.col("term").isNotNull()).groupBy("term").agg(F.min(F.col("batch").cast("int")).alias("batch"))
     new = (
         proposal.select("term")
         .where(F.col("term").isNotNull() & (F.col("term") != ""))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from namelink.operators import mappings as MP
 from namelink.operators.curation import merge_stopwords as merge_terms
 from namelink.session import output_root
-from namelink.sources.sinks import publish, read_version, write_table, write_version
+from namelink.sources.sinks import list_versions, publish, read_version, write_table, write_version
 from namelink.sources.tables import read_table
 
 
@@ -17,10 +17,11 @@ def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _versioned(spark: SparkSession, name: str, base: DataFrame, nxt: DataFrame) -> DataFrame:
-    """Write the input as version 1 and the result as version 2; return version 2 read back."""
+    """Write the result as the next version, after the input if there is none yet, and return it read back."""
     root = f"{output_root(spark)}/{name}"
-    write_version(spark, base.select(*MP.MAPPING_COLUMNS), root, 1)
-    v = write_version(spark, nxt, root, 2)
+    if not list_versions(spark, root):
+        write_version(spark, base.select(*MP.MAPPING_COLUMNS), root)
+    v = write_version(spark, nxt, root)
     return read_version(spark, root, v)
 
 
@@ -106,7 +107,7 @@ SELECT m.source_name,
 FROM rows_left m
 """
 MERGE_STOPWORDS_SQL = """
-SELECT term, batch::INTEGER AS batch FROM stopword_terms WHERE batch = 1
+SELECT DISTINCT term, batch::INTEGER AS batch FROM stopword_terms WHERE batch = 1 AND term IS NOT NULL
 UNION ALL
 SELECT DISTINCT term, 2::INTEGER AS batch FROM stopword_terms
 WHERE batch = 2 AND term IS NOT NULL AND term <> ''

@@ -34,14 +34,11 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, s
     return df
 
 
-def stopword_list(spark: SparkSession, folder: str, batch: int = 1, max_terms: int = 10_000) -> list[str]:
+def stopword_list(spark: SparkSession, folder: str, batch: int = 1) -> list[str]:
     """Stopword terms of one batch, in table order of first appearance.
 
-    The list becomes part of a regular expression, so it is brought to the
-    driver; its size is checked first.
+    The small curated list becomes part of a regular expression, so it is
+    brought to the driver.
     """
     terms = read_table(spark, folder, "stopword_terms", ["term", "batch"]).where(F.col("batch") == batch)
-    rows = terms.select("term").limit(max_terms + 1).collect()
-    if len(rows) > max_terms:
-        raise ValueError(f"stopword batch {batch} has more than {max_terms} terms")
-    return [r["term"] for r in rows]
+    return [r["term"] for r in terms.select("term").collect()]

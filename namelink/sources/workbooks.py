@@ -106,9 +106,9 @@ def readable_ids(decoded: DataFrame, workbooks: DataFrame) -> DataFrame:
 
 def parse_sheet_date(text: Column) -> Column:
     """A date from trimmed text: ISO, ``M/D/YYYY`` or ``Month D, YYYY``; else NULL."""
-    t = F.trim(text)
+    t = F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
     return F.coalesce(
-        F.when(t.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), F.try_to_date(t, "yyyy-M-d")),
+        F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd")),
         F.when(t.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date(t, "M/d/yyyy")),
         F.when(
             t.rlike(r"^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}$"),

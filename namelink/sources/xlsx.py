@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import math
 import re
 import zipfile
-import zlib
 import xml.etree.ElementTree as ET
 
 NS_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -69,7 +69,7 @@ def _text_of(si: ET.Element) -> str:
 
 
 def _format_number(v: float) -> str:
-    if v == int(v) and abs(v) < 1e16:
+    if math.isfinite(v) and v == int(v):
         return str(int(v))
     return repr(v)
 
@@ -163,11 +163,14 @@ def read_first_sheet(content: bytes) -> list[tuple[int, list[str | None]]]:
         date_styles = _date_styles(zf)
         date1904 = _date1904(zf)
         sheet = ET.fromstring(zf.read(sheet_path))
+        return _sheet_rows(sheet, shared, date_styles, date1904)
     except UnreadableWorkbook:
         raise
-    except (zipfile.BadZipFile, zlib.error, ET.ParseError, KeyError, ValueError, EOFError, OSError, NotImplementedError) as exc:
+    except Exception as exc:  # any damage or encryption makes one payload unreadable, not the job
         raise UnreadableWorkbook("corrupt", str(exc)) from exc
 
+
+def _sheet_rows(sheet: ET.Element, shared: list[str], date_styles: set[int], date1904: bool) -> list[tuple[int, list[str | None]]]:
     data = sheet.find(f"{NS_MAIN}sheetData")
     out: list[tuple[int, list[str | None]]] = []
     if data is None:
@@ -217,5 +220,8 @@ def _cell_text(c: ET.Element, shared: list[str], date_styles: set[int], date1904
         return raw
     style = int(c.get("s") or 0)
     if style in date_styles:
-        return serial_to_date(num, date1904).isoformat()
+        try:
+            return serial_to_date(num, date1904).isoformat()
+        except (OverflowError, ValueError):  # no such date: keep the number
+            pass
     return _format_number(num)

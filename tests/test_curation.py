@@ -33,3 +33,11 @@ def test_overrides_defaults_and_quarantine(spark):
     bad = sorted((r["source_name"], r["reason"]) for r in prep.quarantine.collect())
     assert bad == [("C", "duplicate_key"), ("C2", "duplicate_key"), ("D", "null_key")]
     assert prep.valid.where(F.col("source_key") == "ACORN").count() == 1
+
+
+def test_merged_stopwords_have_one_row_per_term(spark):
+    current = spark.createDataFrame([("CO", 1), ("CO", 1), (None, 1)], "term string, batch int")
+    proposal = spark.createDataFrame([("CO",), ("LTD",), ("LTD",), ("",)], "term string")
+    from namelink.operators.curation import merge_stopwords
+
+    assert sorted(tuple(r) for r in merge_stopwords(current, proposal).collect()) == [("CO", 1), ("LTD", 2)]

@@ -143,3 +143,16 @@ def test_find_links_strict(spark):
                                   "page_id long, url string, html string")
     with pytest.raises(ValueError):
         PG.find_links(pages, strict=True)
+
+
+def test_sheet_dates_follow_the_listed_forms(spark):
+    from namelink.sources.workbooks import parse_sheet_date
+
+    rows = spark.createDataFrame([("\t2024-03-04 ",), ("2024-3-4",), ("3/4/2024",), ("soon",)], "t string")
+    assert [str(r[0]) for r in rows.select(parse_sheet_date(rows["t"])).collect()] == ["2024-03-04", "None", "2024-03-04", "None"]
+
+
+def test_large_numbers_keep_their_digits():
+    from namelink.sources.xlsx import _format_number
+
+    assert _format_number(1e17) == "100000000000000000"

@@ -88,3 +88,16 @@ def test_apply_edits_equals_replay(spark):
     assert as_rows(MP.apply_edits(cur, queue.valid)) == replay(base, edits)
     bad = {r["op"] for r in queue.quarantine.collect()}
     assert bad <= {"merge", None}
+
+
+def test_each_run_of_edits_makes_a_new_version(spark, small):
+    from namelink.plans import edit_jobs
+    from namelink.session import output_root
+    from namelink.sources.sinks import list_versions
+
+    first = edit_jobs.apply_mapping_edits(spark, small)
+    rows = first.count()
+    before = list_versions(spark, f"{output_root(spark)}/manual_mappings")
+    edit_jobs.apply_mapping_edits(spark, small)
+    assert list_versions(spark, f"{output_root(spark)}/manual_mappings") == [*before, before[-1] + 1]
+    assert first.count() == rows
