@@ -6,9 +6,9 @@ find candidates.  Each candidate's order is cut into fragments; overlaps are
 counted for every fragment by itself and summed per pair.
 
 Equal sets are joined as one.  Large groups of near copies don't give all their
-pairs: every member is first compared with one centre, and further pairs are
-compared only between groups that are still apart.  No link that could join two
-groups is lost.
+pairs: every member is first compared with one other, then with the centres of
+its n-grams, and further pairs are compared only between groups that are still
+apart.  No link that could join two groups is lost.
 """
 
 from __future__ import annotations
@@ -162,16 +162,15 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     partnered = side(shared, "a").alias("a").join(
         side(shared, "b").alias("b"), F.expr(f"a.gram = b.gram and a_id <> b_id and {possible}"), "left_semi")
     shared = write_stage(
-        partnered.select("gram", F.col("a_id").alias("id"), F.col("a_n").alias("n"), F.col("a_place").alias("place"))
-        .withColumn("centre", F.min(F.struct("place", "n", "id")).over(by_gram)), "partnered-ngrams")
-
-    wanted = shared.select("id").distinct()
-    parts = write_stage(
-        docs.join(wanted, docs["doc_id"] == wanted["id"], "left_semi")
-        .mapInArrow(segments, "id long, n long, fragment int, keys array<long>"), "ngram-fragments")
+        partnered.select("gram", F.col("a_id").alias("id"), F.col("a_n").alias("n"), F.col("a_place").alias("place"),
+                         F.col("a_id").alias("component")), "partnered-ngrams")
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs ``(a, b, a_n, b_n)`` that reach the threshold, by the sum of their fragments' overlaps."""
+        # Fragments are cut anew from the texts of these pairs alone, which takes less room than keeping all of them.
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        parts = docs.join(wanted, docs["doc_id"] == wanted["id"], "left_semi").mapInArrow(
+            segments, "id long, n long, fragment int, keys array<long>")
         left = parts.select(F.col("id").alias("a"), F.col("n").alias("a_n"), "fragment", F.col("keys").alias("a_keys"))
         right = parts.select(F.col("id").alias("b"), F.col("n").alias("b_n"), "fragment", F.col("keys").alias("b_keys"))
         overlaps = pairs.join(left, ["a", "a_n"]).join(right, ["b", "b_n", "fragment"]).select(
@@ -181,25 +180,42 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         return overlaps.groupBy("a", "b", "a_n", "b_n").agg(F.sum("common").alias("common")).where(
             f"common * {100 + percent} >= {percent} * (a_n + b_n)").select("a", "b")
 
-    to_centre = shared.select(
-        F.col("id").alias("a"), F.col("centre.id").alias("b"), F.col("n").alias("a_n"), F.col("centre.n").alias("b_n"),
-        F.col("place").alias("a_place"), F.col("centre.place").alias("b_place"))
-    pairs = to_centre.where(f"a <> b and {possible}").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
-        F.expr("if(a < b, a_n, b_n)").alias("a_n"), F.expr("if(a < b, b_n, a_n)").alias("b_n")).distinct()
-    compared = write_stage(pairs, "centre-pairs")
-    first = write_stage(linked(compared), "centre-links")
-
-    groups = connected_components(first)
-    apart = shared.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    apart = apart.withColumn("low", F.min("component").over(by_gram)).withColumn("high", F.max("component").over(by_gram))
-    apart = write_stage(apart.where("low < high").select("gram", "id", "n", "place", "component"), "groups-apart")
-    across = side(apart, "a", "component").alias("a").join(
-        side(apart.withColumnRenamed("component", "other"), "b", "other").alias("b"), "gram"
+    def apart(grams: DataFrame, links: DataFrame) -> DataFrame:
+        """The n-grams whose texts are still in several groups."""
+        rows = grams.drop("component").join(connected_components(links), "id", "left").withColumn(
+            "component", F.coalesce("component", "id"))
+        rows = rows.withColumn("low", F.min("component").over(by_gram)).withColumn("high", F.max("component").over(by_gram))
+        return write_stage(rows.where("low < high").select("gram", "id", "n", "place", "component"), "groups-apart")
+
+    def to_centres(grams: DataFrame) -> DataFrame:
+        """Every text with the one in which a shared n-gram stands first, if they are in different groups."""
+        centre = F.min(F.struct("place", "n", "id", "component")).over(by_gram)
+        return grams.withColumn("centre", centre).where("component <> centre.component").select(
+            F.col("id").alias("a_id"), F.col("n").alias("a_n"), F.col("place").alias("a_place"),
+            F.col("centre.id").alias("b_id"), F.col("centre.n").alias("b_n"), F.col("centre.place").alias("b_place")
+        ).where(possible)
+
+    def ordered(pairs: DataFrame) -> DataFrame:
+        return pairs.select(
+            F.least("a_id", "b_id").alias("a"), F.greatest("a_id", "b_id").alias("b"),
+            F.expr("if(a_id < b_id, a_n, b_n)").alias("a_n"), F.expr("if(a_id < b_id, b_n, a_n)").alias("b_n")).distinct()
+
+    # One comparison a text joins most groups of copies; only what is still apart is compared further.
+    nearest = to_centres(shared).groupBy("a_id", "a_n").agg(F.min(F.struct("b_id", "b_n")).alias("b")).select("a_id", "a_n", "b.*")
+    compared = write_stage(ordered(nearest), "nearest-pairs")
+    links = write_stage(linked(compared), "nearest-links")
+
+    shared = apart(shared, links)
+    more = write_stage(ordered(to_centres(shared)).join(compared, ["a", "b", "a_n", "b_n"], "left_anti"), "centre-pairs")
+    compared = compared.unionByName(more)
+    links = links.unionByName(write_stage(linked(more), "centre-links"))
+
+    shared = apart(shared, links)
+    across = side(shared, "a", "component").alias("a").join(
+        side(shared.withColumnRenamed("component", "other"), "b", "other").alias("b"), "gram"
     ).where(f"a_id < b_id and component <> other and {possible}")
-    rest = across.select(F.col("a_id").alias("a"), F.col("b_id").alias("b"), "a_n", "b_n").distinct().join(
-        compared.select("a", "b"), ["a", "b"], "left_anti")
-    links = write_stage(first.unionByName(linked(rest)), "links")
+    rest = ordered(across).join(compared, ["a", "b", "a_n", "b_n"], "left_anti")
+    links = links.unionByName(write_stage(linked(write_stage(rest, "other-pairs")), "links"))
 
     component = connected_components(links)
     degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
