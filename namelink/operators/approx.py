@@ -1,9 +1,9 @@
 """Approximate summaries and candidate generation for the name feed.
 
-* distinct names per day: exact two-phase distinct by default, HyperLogLog++ optional;
+* distinct names per day: one HyperLogLog sketch per day;
 * score deciles: Greenwald-Khanna (``percentile_approx``);
-* token-set similarity without first-character blocking: MinHash with
-  banding (locality-sensitive hashing), verified by the exact Jaccard.
+* token-set similarity without first-character blocking: a join on each
+  name's rarest tokens, verified by the exact Jaccard.
 """
 
 from __future__ import annotations
@@ -13,28 +13,22 @@ from pyspark.sql import functions as F
 
 from namelink.functions.text import split_tokens
 from namelink.operators.carriers import utc_day
-from namelink.operators.joins import DEFAULT_SALTS, salt_of
 
 DECILES = tuple(round(0.1 * i, 1) for i in range(1, 10))
 
 
-def approx_distinct_names_by_day(records: DataFrame, rsd: float | None = None) -> DataFrame:
-    """Per UTC day of ``recorded_at``: the number of distinct non-NULL carrier names.
+def approx_distinct_names_by_day(records: DataFrame, lg_buckets: int = 14) -> DataFrame:
+    """Per UTC day of ``recorded_at``: the estimated number of distinct non-NULL carrier names.
 
-    By default the count is exact: ``(day, name)`` pairs are combined map-side
-    and shuffled once, which costs little because names repeat within a day.
-    A HyperLogLog++ sketch (``rsd`` given) is cheaper still, but on days with
-    few names a single register collision already moves the estimate by more
-    than 5%, so it is only offered as an option.  Copies of a record repeat
-    its name and change neither count.
+    A HyperLogLog sketch per day with ``2 ** lg_buckets`` buckets: one scan, and
+    only sketches are shuffled.  With 14 the standard error is below 1%, and
+    small counts are exact.  Copies of a record change nothing.
     """
-    day = utc_day(F.col("recorded_at")).alias("day")
-    if rsd is not None:
-        return records.groupBy(day).agg(F.approx_count_distinct("carrier_name", rsd).cast("double").alias("approx_names"))
-    pairs = records.select(day, "carrier_name").where(F.col("carrier_name").isNotNull()).distinct()
-    days = records.select(day).distinct()
-    counts = pairs.groupBy("day").agg(F.count(F.lit(1)).cast("double").alias("approx_names"))
-    return days.join(counts, "day", "left").select("day", F.coalesce("approx_names", F.lit(0.0)).alias("approx_names"))
+    # A sketch leaves out empty texts, so every name gets a character in front.
+    name = F.concat(F.lit("="), "carrier_name")
+    names = F.hll_sketch_estimate(F.hll_sketch_agg(name, lg_buckets)).cast("double")
+    return records.groupBy(utc_day(F.col("recorded_at")).alias("day")).agg(
+        F.coalesce(names, F.lit(0.0)).alias("approx_names"))
 
 
 def top_carriers(records: DataFrame, min_share: float = 0.01) -> DataFrame:
@@ -63,27 +57,6 @@ def score_quantiles(scores: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-def minhash_signature(key: F.Column, n_hashes: int) -> F.Column:
-    """``n_hashes`` MinHash values of the distinct tokens of ``key`` (seeded xxhash64)."""
-    toks = F.array_distinct(split_tokens(key))
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(n_hashes - 1)),
-        lambda i: F.array_min(F.transform(toks, lambda t: F.xxhash64(i, t))),
-    )
-
-
-def _bands(df: DataFrame, key_col: str, bands: int, rows: int) -> DataFrame:
-    sig = minhash_signature(F.col(key_col), bands * rows)
-    with_sig = df.withColumn("_sig", sig)
-    band_hash = F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda b: F.struct(b.alias("band"), F.xxhash64(F.slice(F.col("_sig"), b * rows + 1, rows)).alias("h")),
-    )
-    return with_sig.withColumn("_b", F.explode(band_hash)).withColumn("_band", F.col("_b.band")).withColumn(
-        "_h", F.col("_b.h")
-    ).drop("_sig", "_b")
-
-
 def exact_jaccard(a: F.Column, b: F.Column) -> F.Column:
     ta = F.array_distinct(split_tokens(a))
     tb = F.array_distinct(split_tokens(b))
@@ -91,25 +64,28 @@ def exact_jaccard(a: F.Column, b: F.Column) -> F.Column:
     return F.try_divide(shared.cast("double"), (F.size(ta) + F.size(tb) - shared).cast("double"))
 
 
-def minhash_pairs(source: DataFrame, registry: DataFrame, min_jaccard: float = 0.5, bands: int = 20,
-                  rows: int = 3, salts: int = DEFAULT_SALTS, broadcast: bool = False) -> DataFrame:
-    """Pairs whose keys collide in some MinHash band and whose exact token Jaccard is at least ``min_jaccard``.
+def _rare_tokens(keys: DataFrame, name: str, key: str, counts: DataFrame, min_jaccard: float) -> DataFrame:
+    """The rarest tokens of each key, so many that a similar enough key must have one of them among its own."""
+    tokens = keys.where(F.col(key).isNotNull()).select(name, key, F.explode(F.array_distinct(split_tokens(key))).alias("token"))
+    ordered = tokens.join(counts, "token", "left").groupBy(name, key).agg(
+        F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "token"))).alias("t"))
+    # Slightly lower than needed, which keeps the bound safe against rounding.
+    length = F.size("t") - F.ceil(F.lit(min_jaccard - 1e-9) * F.size("t")).cast("int") + 1
+    rare = F.slice(F.col("t.token"), F.lit(1), F.least(length, F.size("t")))
+    return ordered.select(name, key, rare.alias(f"{name}_rare")).withColumn("token", F.explode(f"{name}_rare"))
+
+
+def similar_token_sets(source: DataFrame, registry: DataFrame, min_jaccard: float = 0.5) -> DataFrame:
+    """All pairs whose keys' token sets have a Jaccard similarity of at least ``min_jaccard`` (above 0).
 
-    With 20 bands of 3 rows a pair at Jaccard 0.686 collides with probability
-    above 0.999.  Source rows are salted so a crowded band bucket is split
-    over tasks; with ``broadcast`` (a registry checked to be small) the
-    registry bands are broadcast instead and no salting is needed.
+    Names meet on their rarest tokens only, which loses no such pair; a pair
+    that meets on several is kept where it meets on the smallest of them.
     """
-    if broadcast:
-        salts = 1
-    s = _bands(source.where(F.col("source_key").isNotNull()).select("source_name", "source_key"),
-               "source_key", bands, rows).withColumn("_salt", salt_of(F.col("source_name"), salts=salts))
-    r = _bands(registry.where(F.col("registry_key").isNotNull()).select("registry_name", "registry_key"),
-               "registry_key", bands, rows)
-    r = r.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    if broadcast:
-        r = F.broadcast(r)
-    cand = s.join(r, ["_band", "_h", "_salt"]).select("source_name", "registry_name", "source_key", "registry_key")
-    cand = cand.dropDuplicates(["source_name", "registry_name"])
-    scored = cand.withColumn("jaccard", exact_jaccard(F.col("source_key"), F.col("registry_key")))
+    counts = registry.select(F.explode(F.array_distinct(split_tokens("registry_key"))).alias("token")).groupBy("token").agg(
+        F.count("*").alias("n"))
+    s = _rare_tokens(source, "source_name", "source_key", counts, min_jaccard)
+    r = _rare_tokens(registry, "registry_name", "registry_key", counts, min_jaccard)
+    met = s.join(r, "token").where(
+        F.col("token") == F.array_min(F.array_intersect("source_name_rare", "registry_name_rare")))
+    scored = met.withColumn("jaccard", exact_jaccard(F.col("source_key"), F.col("registry_key")))
     return scored.where(F.col("jaccard") >= F.lit(min_jaccard)).select("source_name", "registry_name", "jaccard")

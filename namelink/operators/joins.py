@@ -1,10 +1,8 @@
-"""Join helpers that stay balanced when one key carries a large share of rows."""
+"""Salts for joins in streams, where adaptive skew handling does not apply."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DEFAULT_SALTS = 16
@@ -13,36 +11,3 @@ DEFAULT_SALTS = 16
 def salt_of(*cols: Column, salts: int) -> Column:
     """Deterministic salt in ``[0, salts)`` from row columns (stable across retries)."""
     return F.pmod(F.xxhash64(*cols), F.lit(salts)).cast("int")
-
-
-def replicate(df: DataFrame, salts: int, salt_col: str = "_salt") -> DataFrame:
-    """One copy of each row per salt value."""
-    return df.withColumn(salt_col, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-
-
-def salted_join(
-    big: DataFrame,
-    small: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    salt_cols: Sequence[str] = (),
-    salts: int = DEFAULT_SALTS,
-) -> DataFrame:
-    """Equi-join where ``big`` may hold hot keys.
-
-    Rows of ``big`` are spread over ``salts`` sub-keys by a hash of
-    ``salt_cols`` (a row identifier), and ``small`` is copied once per
-    sub-key, so a hot key is processed by ``salts`` tasks instead of one.
-    ``how`` may be ``inner``, ``left`` or ``left_anti``/``left_semi`` with
-    ``big`` on the left.
-    """
-    if salts <= 1 or not salt_cols:
-        return big.join(small, list(keys), how)
-    b = big.withColumn("_salt", salt_of(*[F.col(c) for c in salt_cols], salts=salts))
-    s = replicate(small, salts)
-    return b.join(s, list(keys) + ["_salt"], how).drop("_salt")
-
-
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows

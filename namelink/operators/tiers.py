@@ -12,10 +12,12 @@ nested loop or cartesian product:
 * the fuzzy tier's candidate blocks are ``(first character, length bucket)``
   where a bucket is ``floor(length / 11)`` and each registry key is copied to
   its own and both neighbouring buckets, so two keys whose lengths differ by
-  at most 10 always meet; source rows are salted so one hot block spreads
-  over tasks;
+  at most 10 always meet;
 * scoring only needs block pairs that share a token, so those are found by
   joining on ``(token, first character)`` instead of listing whole blocks.
+
+There is one plan for every size: Spark broadcasts a side whose known size is
+small, and splits partitions that a hot key fills (adaptive skew joins).
 """
 
 from __future__ import annotations
@@ -26,7 +28,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from namelink.functions.text import ACCEPT_THRESHOLD, first_char, pair_features, split_tokens
-from namelink.operators.joins import DEFAULT_SALTS, fits, salt_of
 
 PAIR_COLUMNS = ("source_name", "registry_name", "score", "method")
 LENGTH_WINDOW = 10
@@ -39,12 +40,7 @@ class TierConfig:
 
     length_window: int = LENGTH_WINDOW
     threshold: float = ACCEPT_THRESHOLD
-    salts: int = DEFAULT_SALTS
     min_shared_tokens: int = 1
-    # Registries with at most this many distinct names are broadcast to the name
-    # side (no shuffle of the expanded name rows, no salting needed); larger ones
-    # are shuffled with salting.
-    broadcast_names: int = 200_000
 
 
 def match_normalized(source: DataFrame, registry: DataFrame) -> DataFrame:
@@ -68,7 +64,7 @@ def _prefixes(df: DataFrame, key_col: str, proper: bool) -> DataFrame:
     return expanded
 
 
-def match_prefix(source: DataFrame, registry: DataFrame, broadcast: bool = False) -> DataFrame:
+def match_prefix(source: DataFrame, registry: DataFrame) -> DataFrame:
     """Pairs where one key is a literal character prefix of the other; score 0.85, ``STARTS_WITH``.
 
     Registry keys that are a prefix of the source key (any length, the full
@@ -77,8 +73,7 @@ def match_prefix(source: DataFrame, registry: DataFrame, broadcast: bool = False
     """
     s = source.where(F.col("source_key").isNotNull())
     r = registry.where(F.col("registry_key").isNotNull())
-    r_side = F.broadcast(r) if broadcast else r
-    reg_in_src = _prefixes(s, "source_key", proper=False).join(r_side, F.col("_prefix") == F.col("registry_key"))
+    reg_in_src = _prefixes(s, "source_key", proper=False).join(r, F.col("_prefix") == F.col("registry_key"))
     src_in_reg = _prefixes(r, "registry_key", proper=True).join(s, F.col("_prefix") == F.col("source_key"))
     cols = ["source_name", "registry_name", "source_key", "registry_key"]
     pairs = reg_in_src.select(*cols).unionByName(src_in_reg.select(*cols))
@@ -93,17 +88,14 @@ def unmatched(source: DataFrame, *tiers: DataFrame) -> DataFrame:
     return out
 
 
-def block_candidates(source: DataFrame, registry: DataFrame, cfg: TierConfig = TierConfig(),
-                     broadcast: bool = False) -> DataFrame:
+def block_candidates(source: DataFrame, registry: DataFrame, cfg: TierConfig = TierConfig()) -> DataFrame:
     """All pairs with the same first key character and key lengths within ``length_window``."""
     width = cfg.length_window + 1
-    salts = 1 if broadcast else cfg.salts
     s = (
         source.where(F.col("source_key").isNotNull())
         .withColumn("_first", first_char("source_key"))
         .withColumn("_len", F.length("source_key"))
         .withColumn("_bucket", F.floor(F.col("_len") / width))
-        .withColumn("_salt", salt_of(F.col("source_name"), salts=salts))
     )
     r = (
         registry.where(F.col("registry_key").isNotNull())
@@ -113,25 +105,21 @@ def block_candidates(source: DataFrame, registry: DataFrame, cfg: TierConfig = T
             "_rbucket",
             F.explode(F.array(*[F.floor(F.col("_rlen") / width) + d for d in (-1, 0, 1)])),
         )
-        .withColumn("_rsalt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
-    if broadcast:
-        r = F.broadcast(r)
     joined = s.join(
         r,
-        (s._first == r._rfirst) & (s._bucket == r._rbucket) & (s._salt == r._rsalt)
+        (s._first == r._rfirst) & (s._bucket == r._rbucket)
         & (F.abs(s._len - r._rlen) <= cfg.length_window),
     )
     return joined.select("source_name", "registry_name", "source_key", "registry_key")
 
 
-def token_candidates(source: DataFrame, registry: DataFrame, cfg: TierConfig = TierConfig(),
-                     broadcast: bool = False) -> DataFrame:
+def token_candidates(source: DataFrame, registry: DataFrame, cfg: TierConfig = TierConfig()) -> DataFrame:
     """The block pairs that share at least one token, found without listing the whole blocks.
 
     Each key is exploded into its distinct tokens; keys meet on ``(token, first
     character)`` and the length window is checked on the pair.  A pair sharing
-    several tokens meets several times and is deduplicated.  The result equals
+    several tokens is kept only where it meets on the smallest of them.  The result equals
     ``block_candidates`` restricted to pairs sharing a token, which are the
     only pairs the fuzzy tier scores, while the work grows with the pairs that
     share a token rather than with the square of a first-character block.
@@ -144,20 +132,15 @@ def token_candidates(source: DataFrame, registry: DataFrame, cfg: TierConfig = T
             F.length(key).alias(f"{prefix}len"),
         )
 
-    salts = 1 if broadcast else cfg.salts
-    s = tokens(source, "source_name", "source_key", "_s").withColumn(
-        "_salt", salt_of(F.col("source_name"), salts=salts))
-    r = tokens(registry, "registry_name", "registry_key", "_r").withColumn(
-        "_rsalt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    if broadcast:
-        r = F.broadcast(r)
+    s = tokens(source, "source_name", "source_key", "_s")
+    r = tokens(registry, "registry_name", "registry_key", "_r")
     joined = s.join(
         r,
-        (s._stok == r._rtok) & (s._sfirst == r._rfirst) & (s._salt == r._rsalt)
+        (s._stok == r._rtok) & (s._sfirst == r._rfirst)
         & (F.abs(s._slen - r._rlen) <= cfg.length_window),
     )
-    return joined.select("source_name", "registry_name", "source_key", "registry_key").dropDuplicates(
-        ["source_name", "registry_name"])
+    smallest = F.array_min(F.array_intersect(split_tokens("source_key"), split_tokens("registry_key")))
+    return joined.where(F.col("_stok") == smallest).select("source_name", "registry_name", "source_key", "registry_key")
 
 
 def score_candidates(candidates: DataFrame, cfg: TierConfig = TierConfig()) -> DataFrame:
@@ -190,19 +173,13 @@ class TierResult:
 
 
 def run_tiers(source: DataFrame, registry: DataFrame, cfg: TierConfig = TierConfig()) -> TierResult:
-    """Exact, then prefix for the rest, then blocked fuzzy scoring for what is left.
-
-    The registry's size is checked once: a registry of at most
-    ``cfg.broadcast_names`` names is broadcast to the joins, a larger one is
-    shuffled with salting.
-    """
-    small = cfg.broadcast_names > 0 and fits(registry, cfg.broadcast_names)
+    """Exact, then prefix for the rest, then blocked fuzzy scoring for what is left."""
     exact = match_normalized(source, registry)
     rest1 = unmatched(source, exact)
-    prefix = match_prefix(rest1, registry, small)
+    prefix = match_prefix(rest1, registry)
     rest2 = unmatched(rest1, prefix)
-    candidates = block_candidates(rest2, registry, cfg, small)
-    sharing = token_candidates(rest2, registry, cfg, small) if cfg.min_shared_tokens >= 1 else candidates
+    candidates = block_candidates(rest2, registry, cfg)
+    sharing = token_candidates(rest2, registry, cfg) if cfg.min_shared_tokens >= 1 else candidates
     fuzzy = score_candidates(sharing, cfg)
     return TierResult(exact, prefix, candidates, fuzzy)
 
@@ -270,12 +247,11 @@ def final_matches(overridden: DataFrame, accepted: DataFrame) -> DataFrame:
 
 
 def enrich_matches(final: DataFrame, registry_rows: DataFrame, registry_key_col: str = "name_key",
-                   salts: int = DEFAULT_SALTS, one_per_name: bool = False) -> DataFrame:
+                   one_per_name: bool = False) -> DataFrame:
     """Join each final match to every registry row sharing the key of its registry name.
 
     ``final`` carries ``target_key`` (key of its ``registry_name``).  Rows
-    without a registry row keep NULL contact fields.  The final side is salted
-    by source name because many names may point at one company.  With
+    without a registry row keep NULL contact fields.  With
     ``one_per_name`` the registry is first reduced to its earliest row
     ``(file_id, row_idx)`` per key, so every name gets exactly one row.
     """
@@ -286,7 +262,6 @@ def enrich_matches(final: DataFrame, registry_rows: DataFrame, registry_key_col:
             .groupBy(registry_key_col).agg(F.min(payload).alias("_r"))
             .select(registry_key_col, "_r.*")
         )
-    f = final.withColumn("_salt", salt_of(F.col("source_name"), salts=salts))
     r = (
         registry_rows.where(F.col(registry_key_col).isNotNull())
         .select(
@@ -296,9 +271,8 @@ def enrich_matches(final: DataFrame, registry_rows: DataFrame, registry_key_col:
             F.col("phone").alias("_phone"),
             F.col("state").alias("_state"),
         )
-        .withColumn("_rsalt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
-    joined = f.join(r, (f.target_key == r._rkey) & (f._salt == r._rsalt), "left")
+    joined = final.join(r, final.target_key == r._rkey, "left")
     return joined.select(
         "source_name",
         F.col("_company").alias("registry_name"),

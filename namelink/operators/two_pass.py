@@ -8,8 +8,7 @@ wins; pass 1 beats pass 2.
 Because every name equal to a company (pass 1), or whose target has a key
 (pass 2), picks the same earliest row, the registry is first reduced to one
 row per company and one row per key.  The joins then see at most one
-registry row per key, and the name side is salted so a key many names share
-is spread over tasks.
+registry row per key.
 """
 
 from __future__ import annotations
@@ -21,7 +20,6 @@ from pyspark.sql import functions as F
 
 from namelink.functions.text import normalize_name
 from namelink.operators.aliases import alias_targets, matches_any_pattern, pattern_rules
-from namelink.operators.joins import DEFAULT_SALTS, salted_join
 
 CONTACT = ("address", "city", "state", "zip", "phone")
 MAPPING_COLUMNS = ("source_name", "registry_name", *CONTACT, "update_dt")
@@ -38,17 +36,16 @@ def _earliest_by(registry: DataFrame, key: F.Column, key_name: str) -> DataFrame
     )
 
 
-def pass_one(names: DataFrame, registry: DataFrame, salts: int = DEFAULT_SALTS) -> DataFrame:
+def pass_one(names: DataFrame, registry: DataFrame) -> DataFrame:
     """Names equal to a company text, with that company's earliest row."""
     by_company = _earliest_by(registry, F.col("company"), "_join")
     n = names.select("source_name").withColumn("_join", F.col("source_name"))
-    return salted_join(n, by_company, ["_join"], "inner", ["source_name"], salts).select(
+    return n.join(by_company, "_join").select(
         "source_name", F.lit(1).alias("pass"), "r"
     )
 
 
-def pass_two(names: DataFrame, registry: DataFrame, aliases: DataFrame, stopwords: Iterable[str | None],
-             salts: int = DEFAULT_SALTS) -> DataFrame:
+def pass_two(names: DataFrame, registry: DataFrame, aliases: DataFrame, stopwords: Iterable[str | None]) -> DataFrame:
     """Alias-rewritten names whose target key equals a registry key, with that key's earliest row."""
     terms = list(stopwords)
     by_key = _earliest_by(registry, normalize_name(F.col("company"), terms), "_join")
@@ -56,13 +53,13 @@ def pass_two(names: DataFrame, registry: DataFrame, aliases: DataFrame, stopword
     keyed = targets.withColumn("_join", normalize_name(F.col("match_target"), terms)).where(
         F.col("_join").isNotNull()
     )
-    return salted_join(keyed.select("source_name", "_join"), by_key, ["_join"], "inner", ["source_name"], salts).select(
+    return keyed.select("source_name", "_join").join(by_key, "_join").select(
         "source_name", F.lit(2).alias("pass"), "r"
     )
 
 
 def two_pass_mapping(names: DataFrame, registry: DataFrame, aliases: DataFrame, stopwords: Iterable[str | None],
-                     run_date: str, salts: int = DEFAULT_SALTS) -> DataFrame:
+                     run_date: str) -> DataFrame:
     """The published mapping: one row per source name that found a registry row.
 
     ``names`` holds distinct ``source_name``; ``registry`` holds cleaned rows
@@ -70,9 +67,9 @@ def two_pass_mapping(names: DataFrame, registry: DataFrame, aliases: DataFrame,
     itself as ``registry_name`` but keeps the matched row's contact fields.
     """
     terms = list(stopwords)
-    p1 = pass_one(names, registry, salts)
+    p1 = pass_one(names, registry)
     rest = names.select("source_name").join(p1.select("source_name"), "source_name", "left_anti")
-    p2 = pass_two(rest, registry, aliases, terms, salts)
+    p2 = pass_two(rest, registry, aliases, terms)
     both = p1.unionByName(p2)
     rules = pattern_rules(aliases)
     shown = F.when(matches_any_pattern(F.col("source_name"), rules), F.col("source_name")).otherwise(

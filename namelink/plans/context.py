@@ -133,4 +133,4 @@ class MatchContext:
     @cached_property
     def two_pass(self) -> DataFrame:
         return two_pass_mapping(self.names, self.registry_contains, self.aliases, self.stopwords,
-                                self.run_date, self.cfg.salts)
+                                self.run_date)

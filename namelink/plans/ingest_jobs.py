@@ -165,7 +165,7 @@ def daily_mapping_run(spark: SparkSession, folder: str, run_date: str = DEFAULT_
     snapshot = refresh(spark, _workbooks(spark, folder), root, run_date)
     ctx = MatchContext(spark, folder, run_date=run_date)
     mapping = two_pass_mapping(ctx.names, filter_type_contains(snapshot), ctx.aliases, ctx.stopwords,
-                               run_date, ctx.cfg.salts)
+                               run_date)
     return publish(publishable(mapping), f"{root}/mapping")
 
 

@@ -88,7 +88,7 @@ def final_matches(spark: SparkSession, folder: str) -> DataFrame:
 def _enriched(ctx: MatchContext) -> DataFrame:
     final = ctx.final.withColumn("target_key", normalize_name(F.col("registry_name"), ctx.stopwords))
     reg = ctx.registry_equals.withColumn("name_key", normalize_name(F.col("company"), ctx.stopwords))
-    return T.enrich_matches(final, reg, "name_key", ctx.cfg.salts)
+    return T.enrich_matches(final, reg, "name_key")
 
 
 def tiered_mapping(spark: SparkSession, folder: str) -> DataFrame:

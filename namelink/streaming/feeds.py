@@ -30,12 +30,15 @@ from namelink.operators import mappings as MP
 from namelink.operators import tiers as T
 from namelink.operators.carriers import RECORD_COLUMNS, utc_day
 from namelink.operators.joins import DEFAULT_SALTS, salt_of
-from namelink.sources.sinks import list_versions, read_version, version_path
+from namelink.sources.sinks import is_file, list_versions, read_version, version_path
 
 
 def read_feed(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """A file stream over the Parquet files of ``source_dir`` (oldest files first)."""
+    """A file stream over the Parquet files of ``source_dir``, or over that one file (oldest files first)."""
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if is_file(spark, source_dir):  # streams read folders, so a single file is picked by its name
+        source_dir, name = source_dir.rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", name)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     return reader.parquet(source_dir)

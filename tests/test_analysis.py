@@ -1,4 +1,4 @@
-"""Approximate summaries, MinHash pairs, clusters and the review classifier against exact answers."""
+"""Approximate summaries, similar pairs, clusters and the review classifier against exact answers."""
 
 import bisect
 from collections import defaultdict
@@ -46,17 +46,15 @@ def _jac(a, b):
     return len(x & y) / len(x | y)
 
 
-def test_minhash_precision_and_recall(spark, medium):
+def test_similar_token_sets_equal_brute_force(spark, medium):
     ctx = MatchContext(spark, medium)
     from namelink.operators.tiers import unmatched
     src = [tuple(r) for r in unmatched(unmatched(ctx.source_keyed, ctx.tiers.exact), ctx.tiers.prefix)
            .where("source_key IS NOT NULL").collect()]
     reg = [tuple(r) for r in ctx.tiered_registry.where("registry_key IS NOT NULL").collect()]
     got = {(r[0], r[1]): r[2] for r in AJ.minhash_candidate_pairs(spark, medium).collect()}
-    for (s, r), j in got.items():
-        assert j >= 0.5
-    want = {(s, r) for s, sk in src for r, rk in reg if _jac(sk, rk) >= 0.686}
-    assert len(want & set(got)) >= 0.95 * len(want)
+    want = {(s, r): _jac(sk, rk) for s, sk in src for r, rk in reg if _jac(sk, rk) >= 0.5}
+    assert got == pytest.approx(want) and want
 
 
 def test_clusters_equal_brute_force(spark, medium):
@@ -112,14 +110,3 @@ def test_review_queue_scores(spark, medium):
     assert sorted(r["source_name"] for r in out) == sorted(r[0] for r in review_queue(ctx.best, ctx.final)
                                                           .select("source_name").collect())
     assert all((r["p_accept"] >= 0.5) == r["predicted"] for r in out)
-
-
-def test_minhash_paths_agree(spark, medium):
-    from namelink.operators import approx as AP
-    from namelink.operators.tiers import unmatched
-
-    ctx = MatchContext(spark, medium)
-    rest = unmatched(unmatched(ctx.source_keyed, ctx.tiers.exact), ctx.tiers.prefix)
-    salted = sorted(map(tuple, AP.minhash_pairs(rest, ctx.tiered_registry, salts=4).collect()))
-    broadcast = sorted(map(tuple, AP.minhash_pairs(rest, ctx.tiered_registry, broadcast=True).collect()))
-    assert salted == broadcast and salted

@@ -99,7 +99,7 @@ def test_tiered(spark, registry, names):
     enriched = T.enrich_matches(
         final.withColumn("target_key", normalize_name(F.col("registry_name"), STOP)),
         RG.filter_type_equals(registry).withColumn("name_key", normalize_name(F.col("company"), STOP)),
-        "name_key", salts=4)
+        "name_key")
     acorn = sorted(r["address"] for r in enriched.where(F.col("source_name") == "The ACORN, Inc.").collect())
     assert acorn == ["addr 0", "addr 1"]
 
@@ -117,25 +117,23 @@ def _random_keys(rng, n, alphabet="AB %_", max_len=7):
                    for _ in range(n)})
 
 
-@pytest.mark.parametrize("broadcast", [False, True])
-def test_prefix_join_equals_brute_force(spark, broadcast):
+def test_prefix_join_equals_brute_force(spark):
     rng = random.Random(7)
     src, reg = _random_keys(rng, 60), _random_keys(rng, 40)
     s = spark.createDataFrame([(f"s{k}", k) for k in src], "source_name string, source_key string")
     r = spark.createDataFrame([(f"r{k}", k) for k in reg], "registry_name string, registry_key string")
-    got = {(x[0], x[1]) for x in T.match_prefix(s, r, broadcast).select("source_name", "registry_name").collect()}
+    got = {(x[0], x[1]) for x in T.match_prefix(s, r).select("source_name", "registry_name").collect()}
     want = {(f"s{a}", f"r{b}") for a in src for b in reg if a.startswith(b) or b.startswith(a)}
     assert got == want
 
 
-@pytest.mark.parametrize("salts,broadcast", [(1, False), (3, False), (3, True)])
-def test_blocking_equals_brute_force(spark, salts, broadcast):
+def test_blocking_equals_brute_force(spark):
     rng = random.Random(11)
     src = _random_keys(rng, 50, "AB C", 25)
     reg = _random_keys(rng, 50, "AB C", 25)
     s = spark.createDataFrame([(f"s{k}", k) for k in src], "source_name string, source_key string")
     r = spark.createDataFrame([(f"r{k}", k) for k in reg], "registry_name string, registry_key string")
-    got = {(x[0], x[1]) for x in T.block_candidates(s, r, T.TierConfig(salts=salts), broadcast).collect()}
+    got = {(x[0], x[1]) for x in T.block_candidates(s, r).collect()}
     want = {(f"s{a}", f"r{b}") for a in src for b in reg if a[0] == b[0] and abs(len(a) - len(b)) <= 10}
     assert got == want
 
@@ -159,19 +157,18 @@ def test_enrich_one_per_name(spark, registry):
                                   "source_name string, registry_name string, score double, method string")
     final = final.withColumn("target_key", normalize_name(F.col("registry_name"), STOP))
     reg = RG.filter_type_equals(registry).withColumn("name_key", normalize_name(F.col("company"), STOP))
-    rows = T.enrich_matches(final, reg, "name_key", salts=2, one_per_name=True).collect()
+    rows = T.enrich_matches(final, reg, "name_key", one_per_name=True).collect()
     assert [r["address"] for r in rows] == ["addr 0"]
 
 
-@pytest.mark.parametrize("broadcast", [False, True])
-def test_token_candidates_equal_sharing_block_pairs(spark, broadcast):
+def test_token_candidates_equal_sharing_block_pairs(spark):
     rng = random.Random(5)
     words = ["AB", "CD", "A", "B", "ABC", "CA"]
     make = lambda n: sorted({" ".join(rng.choice(words) for _ in range(rng.randint(1, 5))) for _ in range(n)})
     src, reg = make(60), make(60)
     s = spark.createDataFrame([(f"s{k}", k) for k in src], "source_name string, source_key string")
     r = spark.createDataFrame([(f"r{k}", k) for k in reg], "registry_name string, registry_key string")
-    got = {(x[0], x[1]) for x in T.token_candidates(s, r, T.TierConfig(salts=3), broadcast).collect()}
-    want = {(f"s{a}", f"r{b}") for a in src for b in reg
-            if a[0] == b[0] and abs(len(a) - len(b)) <= 10 and set(a.split()) & set(b.split())}
+    got = sorted((x[0], x[1]) for x in T.token_candidates(s, r).collect())
+    want = sorted((f"s{a}", f"r{b}") for a in src for b in reg
+                  if a[0] == b[0] and abs(len(a) - len(b)) <= 10 and set(a.split()) & set(b.split()))
     assert got == want

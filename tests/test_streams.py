@@ -3,16 +3,36 @@
 import os
 
 import pytest
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from _checks.namelink.streams import land_in_order
 from namelink.operators import mappings as MP
 from namelink.operators.carriers import dedupe_records
+from namelink.plans import stream_jobs
 from namelink.plans.context import MatchContext
+from namelink.plans.mapping_jobs import publishable
 from namelink.session import work_dir
 from namelink.streaming import feeds
 
 
+FEED_FILES = 4
+
+
+def land_in_order(df: DataFrame, order: Column, landing: str, n_files: int = FEED_FILES) -> None:
+    """Write ``df`` as ``n_files`` chunks of ascending ``order``, one write per chunk."""
+    micros = order.cast("double")
+    cuts = df.select(micros.alias("_m")).approxQuantile("_m", [i / n_files for i in range(1, n_files)], 0.0)
+    bounds = [None, *cuts, None]
+    for i in range(n_files):
+        lo, hi = bounds[i], bounds[i + 1]
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (micros > F.lit(lo))
+        if hi is not None:
+            cond = cond & (micros <= F.lit(hi))
+        df.where(cond).coalesce(1).write.mode("append").parquet(landing)
+
+
 def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((x is None, str(x)) for x in r))
 
@@ -78,3 +98,24 @@ def test_edits_out_of_order_restart(spark, small):
     feeds.mapping_edits(spark, landing, edits.schema, base, root, ckpt, files_per_batch=1).awaitTermination()
     want = MP.apply_edits(base, MP.prepare_edits(edits).valid)
     assert _rows(feeds.current_mappings(spark, root, base)) == _rows(want)
+
+
+def test_unlinked_days_restart_with_late_records(spark, small, records):
+    ctx = MatchContext(spark, small)
+    mapping = publishable(ctx.two_pass)
+    landing = work_dir(spark, "t-landing-days")
+    sink, ckpt = work_dir(spark, "t-days"), work_dir(spark, "t-ckpt-days")
+    late = F.datediff("loaded_at", "recorded_at") >= 3
+    for part in (records.where(~late), records.where(late)):
+        land_in_order(part, F.unix_micros("loaded_at"), landing, 2)
+        feeds.unlinked_by_day(spark, landing, records.schema, mapping, sink, ckpt).awaitTermination()
+    linked = {r[0] for r in mapping.select("source_name").collect()}
+    want = {}
+    for r in records.select("record_id", "carrier_name", F.to_date("recorded_at").alias("day")).distinct().collect():
+        n, missing = want.get(r["day"], (0, 0))
+        want[r["day"]] = (n + 1, missing + (r["carrier_name"] not in linked))
+    assert {r["day"]: (r["n_records"], r["n_unlinked"]) for r in spark.read.parquet(sink).collect()} == want
+
+
+def test_jobs_stream_the_tables_own_files(spark, small, records):
+    assert _rows(stream_jobs.stream_dedupe_records(spark, small)) == _rows(dedupe_records(records))
