@@ -156,3 +156,18 @@ def test_large_numbers_keep_their_digits():
     from namelink.sources.xlsx import _format_number
 
     assert _format_number(1e17) == "100000000000000000"
+
+
+@pytest.mark.parametrize("page,href", [  # pages made up for this test
+    ('<a name="top"> <a href="/list.xls">Licensed or approved companies</a>', "/list.xls"),
+    ('<a title="a > b" href="/list.xls">Licensed or approved companies</a>', "/list.xls"),
+    ('<a href="/list.xls">Licensed or approved companies', "/list.xls"),
+    ('<a title="old href=/bad.xls" href=/list.xls>Licensed or approved companies</a>', "/list.xls"),
+    ('<a href="/l?type=a&region=ma&amp;x=1">Licensed or approved companies</a>', "/l?type=a&region=ma&x=1"),
+    ("<A HREF='/it&#39;s.xls'>Licensed <b>or</b> approved companies</A>", "/it's.xls"),
+    ('<abbr href="/no">Licensed or approved companies</abbr>', None),
+    ('<a href="/other">Other</a> Licensed or approved companies', None),
+])
+def test_links_in_untidy_pages(spark, page, href):
+    found = PG.find_links(spark.createDataFrame([(1, page)], "page_id long, html string"))
+    assert [r["href"] for r in found.collect()] == [href]
