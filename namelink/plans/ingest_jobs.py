@@ -12,7 +12,7 @@ from namelink.plans.context import DEFAULT_RUN_DATE, MatchContext
 from namelink.session import output_root, write_stage
 from namelink.sources import pages as PG
 from namelink.sources import workbooks as WB
-from namelink.sources.sinks import publish, write_table
+from namelink.sources.sinks import publish, publish_date, write_table
 from namelink.sources.tables import read_table
 
 
@@ -56,7 +56,7 @@ def archive_payloads(workbooks: DataFrame, path: str, run_date: str) -> DataFram
         F.length("content").cast("bigint").alias("n_bytes"),
         "content",
     )
-    return publish(out, path, "run_date")
+    return publish_date(out, path, "run_date", run_date)
 
 
 def archive_workbooks(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
@@ -150,7 +150,7 @@ def refresh(spark: SparkSession, workbooks: DataFrame, root: str, run_date: str)
     decoded = Decoded(spark, workbooks, f"{root}/decoded_workbooks/run_date={run_date}")
     write_table(decoded.unreadable.withColumn("run_date", F.to_date(F.lit(run_date))),
                 f"{root}/unreadable_workbooks/run_date={run_date}")
-    snap = publish(build_snapshot(decoded, run_date), f"{root}/registry_snapshot", "snapshot_date")
+    snap = publish_date(build_snapshot(decoded, run_date), f"{root}/registry_snapshot", "snapshot_date", run_date)
     return snap.select("file_id", "row_idx", *C.REGISTRY_COLUMNS, "update_dt", "snapshot_date")
 
 

@@ -2,13 +2,13 @@
 
 Parquet has no MERGE, UPDATE or DELETE, so a changed table is written as a
 new version folder; the older versions stay readable.  Dated snapshots are
-partitions that a rerun for the same date replaces (dynamic partition
-overwrite) while other dates stay.
+partitions that a rerun for the same date replaces while other dates stay.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from namelink.session import write_stage
 
@@ -29,31 +29,28 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def publish(df: DataFrame, path: str, partition_col: str | None = None) -> DataFrame:
+def publish(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return this run's rows.
 
     The rows are first written once to a new folder below the shared
     checkpoint folder; the published table is written from that copy, and the
     returned DataFrame reads the copy, so it stays valid even when a later run
-    replaces the published table.  With ``partition_col`` only the partitions
-    present in ``df`` are replaced.
+    replaces the published table.
     """
     stage = write_stage(df, "publish")
-    if partition_col is None:
-        write_table(stage, path)
-    else:
-        write_partition(stage, path, partition_col)
+    write_table(stage, path)
     return stage
 
 
-def write_partition(df: DataFrame, path: str, partition_col: str) -> None:
-    """Write ``df`` partitioned by ``partition_col``; only partitions present in ``df`` are replaced."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+def publish_date(df: DataFrame, path: str, date_column: str, date: str) -> DataFrame:
+    """Replace one date's partition of the table at ``path`` with ``df``, and return it read back.
+
+    Every row of ``df`` belongs to ``date``.  The rows are written once, into
+    the date's own folder, so a rerun without rows leaves none of the old ones.
+    """
+    folder = f"{path}/{date_column}={date}"
+    write_table(df.drop(date_column), folder)
+    return df.sparkSession.read.parquet(folder).withColumn(date_column, F.to_date(F.lit(date))).select(*df.columns)
 
 
 def list_versions(spark: SparkSession, root: str) -> list[int]:

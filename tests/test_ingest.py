@@ -171,3 +171,12 @@ def test_large_numbers_keep_their_digits():
 def test_links_in_untidy_pages(spark, page, href):
     found = PG.find_links(spark.createDataFrame([(1, page)], "page_id long, html string"))
     assert [r["href"] for r in found.collect()] == [href]
+
+
+def test_rerun_of_a_date_replaces_only_that_date(spark, tmp_path):
+    path = str(tmp_path / "archive")
+    some = books(spark, [b"PK", b"x"]).withColumn("fetched_at", F.current_timestamp())
+    assert IJ.archive_payloads(some, path, "2026-01-04").count() == 2
+    assert IJ.archive_payloads(some, path, "2026-01-05").count() == 2
+    assert IJ.archive_payloads(some.where("file_id < 0"), path, "2026-01-05").count() == 0
+    assert [str(r[0]) for r in spark.read.parquet(path).select("run_date").collect()] == ["2026-01-04"] * 2
