@@ -63,14 +63,15 @@ def rule_column(rule: Rule) -> Column:
 
 def fit_rules(sample: DataFrame, trees: int = 20, depth: int = 3, penalty: float = 0.002,
               seed: int = 7) -> tuple[float, list[tuple[float, Rule]]]:
-    """The constant and the weighted rules learned from ``(text, label)`` rows, which should be a bounded sample.
+    """The constant and the weighted rules learned from ``(text, label, weight)`` rows, which should be a bounded sample.
 
+    Rows count by their weights in the logistic fit, so scores follow the classes' true shares.
     With no rows of one class there are no rules, and the constant gives every
     text a probability near the share of label 1.
     """
     statistics = text_statistics(F.col("text"))
     names = list(statistics)
-    rows = write_stage(sample.select(F.col("label").cast("double"), *[c.alias(n) for n, c in statistics.items()]).coalesce(1),
+    rows = write_stage(sample.select(F.col("label").cast("double"), "weight", *[c.alias(n) for n, c in statistics.items()]).coalesce(1),
                        "quality-sample")
     n, positive = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     if positive in (0, n):
@@ -80,9 +81,9 @@ def fit_rules(sample: DataFrame, trees: int = 20, depth: int = 3, penalty: float
                                     featureSubsetStrategy="onethird").fit(inputs)
     rules = sorted({r for tree in forest.trees for r in tree_rules(tree._call_java("rootNode"), names)})
     columns = [f"rule_{i}" for i in range(len(rules))]
-    hits = rows.select("label", *[rule_column(r).alias(c) for r, c in zip(rules, columns)])
-    hits = VectorAssembler(inputCols=columns, outputCol="features").transform(hits).select("label", "features").cache()
-    fitted = LogisticRegression(elasticNetParam=1.0, regParam=penalty, maxIter=100).fit(hits)
+    hits = rows.select("label", "weight", *[rule_column(r).alias(c) for r, c in zip(rules, columns)])
+    hits = VectorAssembler(inputCols=columns, outputCol="features").transform(hits).select("label", "weight", "features").cache()
+    fitted = LogisticRegression(elasticNetParam=1.0, regParam=penalty, maxIter=100, weightCol="weight").fit(hits)
     hits.unpersist()
     return fitted.intercept, [(w, r) for w, r in zip(fitted.coefficients.toArray().tolist(), rules) if w]
 

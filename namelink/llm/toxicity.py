@@ -91,19 +91,25 @@ def margin_features(text: str, ordinary: bytes, markers: bytes) -> list[float]:
     return [min(margins.max(), 12), margins.mean(), *np.log1p(counts), *np.sqrt(np.array(counts) / len(margins))]
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ridge logistic regression by Newton steps: centre, scale and weights (the first is the constant)."""
-    centre, scale = x.mean(axis=0), x.std(axis=0) + 1e-9
+def fit_logistic(x: np.ndarray, y: np.ndarray, counts: np.ndarray,
+                 penalty: float = 1.0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ridge logistic regression by Newton steps: centre, scale and weights (the first is the constant).
+
+    Each row counts in proportion to its entry in ``counts``.
+    """
+    counts = counts / counts.mean()
+    centre = np.average(x, axis=0, weights=counts)
+    scale = np.sqrt(np.average((x - centre) ** 2, axis=0, weights=counts)) + 1e-9
     z = np.column_stack([np.ones(len(x)), (x - centre) / scale])
     w, ridge = np.zeros(z.shape[1]), np.diag([1e-6] + [penalty] * x.shape[1])
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(z @ w, -30, 30)))
-        w = w - np.linalg.solve((z * (p * (1 - p))[:, None]).T @ z + ridge, z.T @ (p - y) + ridge @ w)
+        w = w - np.linalg.solve((z * (counts * p * (1 - p))[:, None]).T @ z + ridge, z.T @ (counts * (p - y)) + ridge @ w)
     return centre, scale, w
 
 
 class ToxicityModel:
-    """Scores texts; built by ``fit`` from ``(text, label)`` rows with label 1 for toxic."""
+    """Scores texts; built by ``fit`` from ``(text, label, weight)`` rows with label 1 for toxic."""
 
     def __init__(self, ordinary: bytes, markers: bytes, centre: np.ndarray, scale: np.ndarray, weights: np.ndarray):
         self.ordinary, self.markers = ordinary, markers
@@ -114,21 +120,24 @@ class ToxicityModel:
         """Learn from a bounded sample, which is brought to Spark's driver.
 
         Markers come from one half of the sample and the logistic weights from
-        the other, whose margins are as honest as those of unseen text.  With no
-        rows of one class, every text gets the share of label 1.
+        the other, whose margins are as honest as those of unseen text.  Rows
+        count by their weights there, so scores follow the classes' true shares.
+        With no rows of one class, every text gets the share of label 1.
         """
-        rows = sorted((r["text"], r["label"]) for r in sample.collect())
-        y = np.array([label for _, label in rows], float)
+        rows = sorted((r["text"], r["label"], r["weight"]) for r in sample.collect())
+        y = np.array([label for _, label, _ in rows], float)
         if len(set(y.tolist())) < 2:
             share = y.mean() if len(y) else 0.0
             constant = math.log((share + 1e-6) / (1 - share + 1e-6))
             return cls(b" " * 8, b" " * 8, np.zeros(6), np.ones(6), np.array([constant] + [0.0] * 6))
-        texts = {k: [t for t, label in rows if label == k] for k in (0, 1)}
+        texts = {k: [t for t, label, _ in rows if label == k] for k in (0, 1)}
+        counts = {k: [n for _, label, n in rows if label == k] for k in (0, 1)}
         ordinary = cls._ordinary_dictionary(texts[0])
         held = {k: t[1::2] for k, t in texts.items()}
         markers = b"".join(reversed(marker_strings(texts[1][::2] or texts[1], texts[0][::2])))
         x = np.array([margin_features(t, ordinary, markers or b" " * 8) for k in (0, 1) for t in held[k]])
-        fitted = fit_logistic(x, np.array([k for k in (0, 1) for _ in held[k]], float))
+        fitted = fit_logistic(x, np.array([k for k in (0, 1) for _ in held[k]], float),
+                              np.array([n for k in (0, 1) for n in counts[k][1::2]], float))
         return cls(ordinary, b"".join(reversed(marker_strings(texts[1], texts[0]))) or b" " * 8, *fitted)
 
     @staticmethod

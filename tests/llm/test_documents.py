@@ -10,8 +10,9 @@ import pytest
 
 import corpus_pipeline
 from namelink.llm import decontamination, edited_neighbours, jaccard_join, jobs, licenses, line_dedup, packing, sharding
-from namelink.llm import token_files
+from namelink.llm import quality, token_files, toxicity
 from namelink.llm.fingerprints import fingerprints, likeness
+from namelink.llm.labelled import labelled_texts
 from namelink.llm.token_ids import encoder, tokenizer_path
 from namelink.session import work_dir
 
@@ -222,6 +223,15 @@ def test_held_out_accuracy(spark, medium, job, label):
     assert above > 0.85
 
 
+@pytest.mark.parametrize("module, column", [(quality, "quality"), (toxicity, "toxicity")])
+def test_scores_follow_class_shares_in_small_samples(spark, module, column):
+    texts = ["a b c", "One, two. Three", "x y! 7 8 9"]
+    docs = spark.createDataFrame([(i, texts[i % 3]) for i in range(600)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 10 = 0) as label")
+    scored = module.score_documents(docs, labelled_texts(docs, labels, "label", rows=100))
+    assert scored.agg({column: "avg"}).first()[0] == pytest.approx(0.1, abs=0.06)
+
+
 def test_pipeline_keeps_columns_and_packs(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     assert len(corpus_pipeline.STAGES) == 5
