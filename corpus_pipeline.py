@@ -32,17 +32,31 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return kept.withColumn("n_chars", length).select(*docs.columns)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """The documents with a column ``_row`` that tells all rows apart, also those without an id or with a repeated one.
+
+    They are written once, so that every later read sees the same keys.
+    """
+    return write_stage(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    groups = jaccard_join.similar_documents(docs)
-    spare = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(spare, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near copies: one with the smallest id, or any if none has an id."""
+    keyed = with_row_keys(docs)
+    groups = jaccard_join.similar_documents(keyed.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row"), "component_id")
+    groups = write_stage(groups.join(keyed.select("_row", "doc_id"), "_row"), "near-copies")
+    first = groups.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("kept"), F.count("*").alias("n"))
+    spare = groups.join(first.where("n > 1"), "component_id").where("_row <> kept").select("_row")
+    return keyed.join(spare, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark item, whole or slightly edited."""
-    found = decontamination.find_items(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """Rows that hold no benchmark item, whole or slightly edited; others with the same id don't matter."""
+    keyed = with_row_keys(docs)
+    found = decontamination.find_items(keyed.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+    return keyed.join(found.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

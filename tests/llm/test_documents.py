@@ -232,6 +232,19 @@ def test_scores_follow_class_shares_in_small_samples(spark, module, column):
     assert scored.agg({column: "avg"}).first()[0] == pytest.approx(0.1, abs=0.06)
 
 
+def test_stages_remove_rows_without_or_with_repeated_ids(spark, tmp_path):
+    item = "the quick brown fox jumps over the lazy dog while seven wizards watch from a distant hill"
+    spark.createDataFrame([(7, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    copy, other = "one two three four five six", "something else that nobody has copied at all"
+    docs = spark.createDataFrame([(None, copy), (5, copy), (5, copy), (None, copy), (5, other), (6, None), (None, "")],
+                                 "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()
+    assert Counter(map(tuple, kept)) == Counter([(5, copy), (5, other), (6, None), (None, "")])
+    docs = spark.createDataFrame([(None, item), (5, item), (5, other), (None, other)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_benchmark_items(spark, docs, str(tmp_path)).collect()
+    assert Counter(map(tuple, kept)) == Counter([(5, other), (None, other)])
+
+
 def test_pipeline_keeps_columns_and_packs(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     assert len(corpus_pipeline.STAGES) == 5
