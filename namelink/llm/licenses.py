@@ -1,7 +1,8 @@
 """Find license notices in documents by an exact set-similarity join with known templates.
 
 Texts are cut into overlapping blocks of words.  A template is found in a block
-that holds at least a given share of its distinct words.  Words are ordered from
+that holds at least a given share of its distinct words, and all of those that
+name the license.  Words are ordered from
 rare to frequent over all documents: a block that reaches the threshold must
 hold one of the few rarest words of the template (its prefix), enough words in
 all, and enough of them from the shared one on.  Only blocks that pass these
@@ -36,6 +37,9 @@ TEMPLATES = (
     ("this source code form is subject to the terms of the mozilla public license", "mpl"),
 )
 
+# Words that tell a license from others with nearly the same notice: a template is not found without those it has.
+NAMING_WORDS = frozenset("apache 2 cc by nc creative commons attribution gnu general mit mozilla".split())
+
 # A-Z become lower case; ASCII characters other than letters and digits separate words.
 _FOLD = bytes(
     c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256)
@@ -80,7 +84,7 @@ def word_frequencies(docs: DataFrame, vocabulary: set[str]) -> dict[str, int]:
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, phrases: dict[str, str] = PHRASES,
-                  containment: float = CONTAINMENT) -> DataFrame:
+                  containment: float = CONTAINMENT, naming: frozenset[str] = NAMING_WORDS) -> DataFrame:
     """License labels of every row of ``docs (doc_id, text)``; rows that repeat an id are scanned one by one.
 
     Returns ``doc_id, n_words``, ``places`` (array of first word and label of
@@ -127,9 +131,9 @@ def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
 
     # The templates are a small fixed table, so it is broadcast.
     wanted = spark.createDataFrame(
-        [(label, n, [rank[w] for w in words], rank[w], len(words) - i)
+        [(label, n, [rank[w] for w in words], [rank[w] for w in words if w in naming], rank[w], len(words) - i)
          for (_, label), words, n, first in zip(templates, ordered, need, prefix) for i, w in enumerate(first)],
-        "label string, need int, template array<int>, shared int, left int",
+        "label string, need int, template array<int>, naming array<int>, shared int, left int",
     )
     blocks = scanned.select("_row", F.explode("blocks").alias("b")).select(
         "_row", "b.first_word", "b.words", F.posexplode("b.words").alias("place", "shared")
@@ -139,7 +143,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
         blocks.join(F.broadcast(wanted), "shared")
         .where("least(left, size(words) - place) >= need")
         .withColumn("common", F.size(F.array_intersect("template", "words")))
-        .where("common >= need")
+        .where("common >= need and size(array_except(naming, words)) = 0")
         .select("_row", "label", "first_word", (F.col("common") / F.size("template")).alias("share"))
     )
     notices = matched.groupBy("_row", "label").agg(F.max("share").alias("share"), F.min("first_word").alias("first_word"))

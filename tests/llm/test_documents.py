@@ -192,6 +192,13 @@ def test_license_notices_and_phrases(spark, odd_rows, no_rows):
     assert licenses.scan_licenses(no_rows).count() == 0
 
 
+def test_license_notices_need_the_words_that_name_them(spark):
+    texts = ["Licensed under CC BY 4.0", "Licensed under the GNU General Public License, version 2.0",
+             "Licensed under the Apache License, version 1.0", "Licensed under CC BY-NC 4.0"]
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: [n.label for n in r.notices] for r in found} == {0: [], 1: [], 2: [], 3: ["cc-by-nc"]}
+
+
 def test_fingerprints_estimate_weighted_jaccard():
     rng = random.Random(7)
     for share in (0.0, 0.5, 0.9):
