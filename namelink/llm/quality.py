@@ -61,6 +61,15 @@ def rule_column(rule: Rule) -> Column:
     return holds.cast("double")
 
 
+def sample_statistics(sample: DataFrame) -> DataFrame:
+    """Label, weight and text statistics of a bounded sample, in one partition and in a fixed order.
+
+    Only these numbers are brought together; the texts are read in parallel.
+    """
+    rows = sample.select(F.col("label").cast("double"), "weight", *[c.alias(n) for n, c in text_statistics(F.col("text")).items()])
+    return rows.repartition(1).sortWithinPartitions(*rows.columns)
+
+
 def fit_rules(sample: DataFrame, trees: int = 20, depth: int = 3, penalty: float = 0.002,
               seed: int = 7) -> tuple[float, list[tuple[float, Rule]]]:
     """The constant and the weighted rules learned from ``(text, label, weight)`` rows, which should be a bounded sample.
@@ -69,10 +78,8 @@ def fit_rules(sample: DataFrame, trees: int = 20, depth: int = 3, penalty: float
     With no rows of one class there are no rules, and the constant gives every
     text a probability near the share of label 1.
     """
-    statistics = text_statistics(F.col("text"))
-    names = list(statistics)
-    rows = write_stage(sample.select(F.col("label").cast("double"), "weight", *[c.alias(n) for n, c in statistics.items()]).coalesce(1),
-                       "quality-sample")
+    names = list(text_statistics(F.col("text")))
+    rows = write_stage(sample_statistics(sample), "quality-sample")
     n, positive = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     if positive in (0, n):
         return (8.0 if positive else -8.0 if n else 0.0), []

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from namelink.llm import decontamination, edited_neighbours, jaccard_join, jobs, licenses, line_dedup, packing, sharding
@@ -239,6 +240,12 @@ def test_scores_follow_class_shares_in_small_samples(spark, module, column):
     assert scored.agg({column: "avg"}).first()[0] == pytest.approx(0.1, abs=0.06)
 
 
+def test_sample_texts_are_read_in_parallel(spark):
+    sample = spark.range(0, 8, 1, 4).selectExpr("repeat('a', spark_partition_id()) as text", "1 as label", "1.0 as weight")
+    found = quality.sample_statistics(sample).withColumn("part", F.spark_partition_id()).collect()
+    assert len({r.characters for r in found}) == 4 and {r.part for r in found} == {0}
+
+
 def test_stages_remove_rows_without_or_with_repeated_ids(spark, tmp_path):
     item = "the quick brown fox jumps over the lazy dog while seven wizards watch from a distant hill"
     spark.createDataFrame([(7, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
