@@ -142,7 +142,7 @@ class ToxicityModel:
 
     @staticmethod
     def _ordinary_dictionary(texts: list[str]) -> bytes:
-        windows = [w for t in texts[:1000] for w in _windows(t, 2 * WINDOW_WORDS)]
+        windows = [w for t in texts for w in _windows(t, 2 * WINDOW_WORDS)]
         try:
             return zstandard.train_dictionary(ORDINARY_BYTES, windows, k=48, d=6).as_bytes()
         except zstandard.ZstdError:  # too little text to train on: the text itself will do

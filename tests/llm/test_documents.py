@@ -240,6 +240,11 @@ def test_scores_follow_class_shares_in_small_samples(spark, module, column):
     assert scored.agg({column: "avg"}).first()[0] == pytest.approx(0.1, abs=0.06)
 
 
+def test_ordinary_dictionary_learns_from_every_text():
+    texts = [f"plain words number {i}" for i in range(1000)] + ["zebras yawn under yellow umbrellas"] * 1000
+    assert b"zebras" in toxicity.ToxicityModel._ordinary_dictionary(texts)
+
+
 def test_sample_texts_are_read_in_parallel(spark):
     sample = spark.range(0, 8, 1, 4).selectExpr("repeat('a', spark_partition_id()) as text", "1 as label", "1.0 as weight")
     found = quality.sample_statistics(sample).withColumn("part", F.spark_partition_id()).collect()
