@@ -43,7 +43,7 @@ def with_row_keys(docs: DataFrame) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One row of each group of near copies: one with the smallest id, or any if none has an id."""
     keyed = with_row_keys(docs)
-    groups = jaccard_join.similar_documents(keyed.select(F.col("_row").alias("doc_id"), "text")).select(
+    groups = jaccard_join.similar_documents(keyed.select(F.col("_row").alias("doc_id"), "text"), count_links=False).select(
         F.col("doc_id").alias("_row"), "component_id")
     groups = write_stage(groups.join(keyed.select("_row", "doc_id"), "_row"), "near-copies")
     first = groups.groupBy("component_id").agg(

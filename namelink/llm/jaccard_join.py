@@ -5,8 +5,9 @@ enough must share one of their first few n-grams, so those alone are shuffled to
 find candidates.  Each candidate's order is cut into fragments; overlaps are
 counted for every fragment by itself and summed per pair.
 
-Equal sets are joined as one.  Large groups of near copies don't give all their
-pairs: every member is first compared with one other, then with the centres of
+Equal sets are joined as one.  Counting links takes all candidate pairs, whose
+number grows with the square of a group of near copies.  Groups alone need
+fewer: every member is first compared with one other, then with the centres of
 its n-grams, and further pairs are compared only between groups that are still
 apart.  No link that could join two groups is lost.
 """
@@ -99,15 +100,16 @@ def _global_order(docs: DataFrame, size: int) -> tuple[np.ndarray, list[int]]:
     return ranks, np.searchsorted(shares, shares[-1] * np.arange(1, FRAGMENTS) / FRAGMENTS).tolist()
 
 
-def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, count_links: bool = True) -> DataFrame:
     """``(doc_id, n_shingles, n_links, component_id)`` for every row of ``docs (doc_id, text)``.
 
     Two texts are linked if their sets of ``size``-word n-grams (A-Z in lower
     case, words split at ASCII white space) have a Jaccard similarity of
     ``percent`` / 100 or more.  ``component_id`` is the smallest id that links
-    lead to, the row's own included.  ``n_links`` counts the compared texts that
-    are linked with this one; in large groups not all pairs are compared.  Texts
-    with fewer words are one n-gram; null texts and those without words are
+    lead to, the row's own included.  ``n_links`` counts the other sets of n-grams
+    that are linked with this one; rows with equal sets count once.  Without
+    ``count_links`` that column is left out, which spares large groups most
+    comparisons and finds the same components.  Texts with fewer words are one n-gram; null texts and those without words are
     linked with nothing.  Rows that repeat an id are linked like others; a row
     without an id takes part under the smallest id of an equal text, and gets
     null if there is none.  Other columns are ignored.
@@ -200,27 +202,37 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
             F.least("a_id", "b_id").alias("a"), F.greatest("a_id", "b_id").alias("b"),
             F.expr("if(a_id < b_id, a_n, b_n)").alias("a_n"), F.expr("if(a_id < b_id, b_n, a_n)").alias("b_n")).distinct()
 
-    # One comparison a text joins most groups of copies; only what is still apart is compared further.
-    nearest = to_centres(shared).groupBy("a_id", "a_n").agg(F.min(F.struct("b_id", "b_n")).alias("b")).select("a_id", "a_n", "b.*")
-    compared = write_stage(ordered(nearest), "nearest-pairs")
-    links = write_stage(linked(compared), "nearest-links")
-
-    shared = apart(shared, links)
-    more = write_stage(ordered(to_centres(shared)).join(compared, ["a", "b", "a_n", "b_n"], "left_anti"), "centre-pairs")
-    compared = compared.unionByName(more)
-    links = links.unionByName(write_stage(linked(more), "centre-links"))
-
-    shared = apart(shared, links)
-    across = side(shared, "a", "component").alias("a").join(
-        side(shared.withColumnRenamed("component", "other"), "b", "other").alias("b"), "gram"
-    ).where(f"a_id < b_id and component <> other and {possible}")
-    rest = ordered(across).join(compared, ["a", "b", "a_n", "b_n"], "left_anti")
-    links = links.unionByName(write_stage(linked(write_stage(rest, "other-pairs")), "links"))
+    def joining_links(shared: DataFrame) -> DataFrame:
+        """Links enough to lead from every text to all others of its group."""
+        # One comparison a text joins most groups of copies; only what is still apart is compared further.
+        nearest = to_centres(shared).groupBy("a_id", "a_n").agg(F.min(F.struct("b_id", "b_n")).alias("b")).select("a_id", "a_n", "b.*")
+        compared = write_stage(ordered(nearest), "nearest-pairs")
+        links = write_stage(linked(compared), "nearest-links")
+
+        shared = apart(shared, links)
+        more = write_stage(ordered(to_centres(shared)).join(compared, ["a", "b", "a_n", "b_n"], "left_anti"), "centre-pairs")
+        compared = compared.unionByName(more)
+        links = links.unionByName(write_stage(linked(more), "centre-links"))
+
+        shared = apart(shared, links)
+        across = side(shared, "a", "component").alias("a").join(
+            side(shared.withColumnRenamed("component", "other"), "b", "other").alias("b"), "gram"
+        ).where(f"a_id < b_id and component <> other and {possible}")
+        rest = ordered(across).join(compared, ["a", "b", "a_n", "b_n"], "left_anti")
+        return links.unionByName(write_stage(linked(write_stage(rest, "other-pairs")), "links"))
+
+    if count_links:
+        every = side(shared, "a").alias("a").join(side(shared, "b").alias("b"), "gram").where(f"a_id < b_id and {possible}")
+        links = write_stage(linked(write_stage(ordered(every), "candidate-pairs")), "links")
+    else:
+        links = joining_links(shared)
 
     component = connected_components(links)
     degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
-    found = classes.select(*same, "id").join(component, "id", "left").join(degree, "id", "left").select(
-        *same, "n_links", F.coalesce("component", "id").alias("component_id"))
+    found = classes.select(*same, "id").join(component, "id", "left")
+    if count_links:
+        found = found.join(degree, "id", "left")
+    found = found.withColumn("component_id", F.coalesce("component", "id")).drop("id", "component")
     return sets.select("doc_id", *same).join(found, same, "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        "doc_id", F.col("n").alias("n_shingles"), *[F.coalesce("n_links", F.lit(0)).alias("n_links")] * count_links,
         F.coalesce("component_id", "doc_id").alias("component_id"))

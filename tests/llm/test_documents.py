@@ -152,12 +152,25 @@ def test_similar_documents_equal_brute_force(spark, odd_rows, no_rows):
             for b in sets:
                 if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 70 * len(sets[a] | sets[b]):
                     group[a] = group[b] = min(group[a], group[b])
-    found = jaccard_join.similar_documents(spark.createDataFrame(docs, "doc_id long, text string"), 2, 70).collect()
+    different = {frozenset(s) for s in sets.values() if s}
+    links = {i: sum(s != t and 100 * len(s & t) >= 70 * len(s | t) for t in different) for i, s in sets.items()}
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    found = jaccard_join.similar_documents(table, 2, 70).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
+    assert {r.doc_id: r.n_links for r in found} == links
+    found = jaccard_join.similar_documents(table, 2, 70, count_links=False).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
     assert jaccard_join.similar_documents(odd_rows).count() == len(ODD)
     assert jaccard_join.similar_documents(no_rows).count() == 0
 
 
+def test_links_are_counted_inside_groups(spark):
+    words = [f"w{i}" for i in range(60)]
+    copies = [(k, " ".join([*words[:k], "new", *words[k + 1 :]])) for k in range(12)]
+    found = jaccard_join.similar_documents(spark.createDataFrame(copies, "doc_id long, text string"), 1, 80).collect()
+    assert {(r.n_links, r.component_id) for r in found} == {(11, 0)}
+
+
 def test_edit_distance_equals_table():
     rng = random.Random(6)
     for _ in range(400):
