@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -259,7 +260,11 @@ def test_ordinary_dictionary_learns_from_every_text():
 
 
 def test_sample_texts_are_read_in_parallel(spark):
-    sample = spark.range(0, 8, 1, 4).selectExpr("repeat('a', spark_partition_id()) as text", "1 as label", "1.0 as weight")
+    def tasks(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"text": ["a" * TaskContext.get().partitionId()]})
+
+    sample = spark.range(0, 8, 1, 4).mapInArrow(tasks, "text string").selectExpr("text", "1 as label", "1.0 as weight")
     found = quality.sample_statistics(sample).withColumn("part", F.spark_partition_id()).collect()
     assert len({r.characters for r in found}) == 4 and {r.part for r in found} == {0}
 
