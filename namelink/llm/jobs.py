@@ -13,6 +13,7 @@ from namelink.llm import (
     line_dedup,
     packing,
     quality,
+    secret_scan,
     sharding,
     token_files,
     toxicity,
@@ -90,6 +91,21 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: how many of each common kind, and all their places."""
+    found = secret_scan.find_secrets(read_table(spark, folder, "documents", ["doc_id", "text"]))
+    common = [rule.kind for rule in secret_scan.COMMON_RULES]
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id", *[F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in common],
+        F.sha2(places(F.filter("spans", lambda s: s["kind"].isin(common))), 256).alias("base_sha256"),
+        places(F.col("spans")).alias("spans"),
+    )
+
+
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, and how alike they are."""
     return edited_neighbours.compare_neighbours(read_table(spark, folder, "documents", ["doc_id", "text"]))
