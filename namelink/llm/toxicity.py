@@ -34,12 +34,25 @@ def _windows(text: str, size: int = WINDOW_WORDS) -> list[bytes]:
     return [b" " + b" ".join(words[i : i + size]) + b" " for i in range(0, len(words), size)]
 
 
-def _beginnings(text: str) -> set[bytes]:
-    """Beginnings of 4 to 12 bytes of a text's words, each with the space before it and, if whole, the one after."""
-    found = set()
-    for word in set(_WORD.findall(text.lower().encode("utf-8", "replace"))):
-        padded = b" " + word + b" "
-        found.update(padded[:n] for n in range(4, min(12, len(padded)) + 1))
+def _words(text: str) -> set[bytes]:
+    """A text's distinct words, each with the spaces around it."""
+    return {b" " + w + b" " for w in _WORD.findall(text.lower().encode("utf-8", "replace"))}
+
+
+def _frequent_beginnings(texts: list[str], least: float) -> dict[bytes, list[int]]:
+    """Beginnings of 4 to 12 bytes of words that ``least`` texts hold, with the numbers of those texts.
+
+    They grow byte by byte, since one that is rare has no frequent continuation.
+    """
+    known: dict[bytes, bytes] = {}  # texts share their words, so each is kept once
+    words = [[known.setdefault(w, w) for w in _words(t)] for t in texts]
+    found: dict[bytes, list[int]] = {}
+    for size in range(4, 13):
+        where = defaultdict(list)
+        for i, own in enumerate(words):
+            for s in {w[:size] for w in own if len(w) >= size and (size == 4 or w[: size - 1] in found)}:
+                where[s].append(i)
+        found |= {s: at for s, at in where.items() if len(at) >= least}
     return found
 
 
@@ -49,16 +62,11 @@ def marker_strings(toxic: list[str], ordinary: list[str], lift: float = 5, cover
     Each choice must occur ``lift`` times as often in toxic texts, and help to
     give at least 2 % of them (3 at least) their first ``cover`` markers.
     """
-    sets = [_beginnings(t) for t in toxic]
-    inside = Counter(s for found in sets for s in found)
-    outside = Counter(s for t in ordinary for s in _beginnings(t))
-    rate = {s: n / len(toxic) / ((outside[s] + 1) / max(1, len(ordinary))) for s, n in inside.items()}
     least = max(3, 0.02 * len(toxic))
-    where = defaultdict(list)
-    for i, found in enumerate(sets):
-        for s in found:
-            if inside[s] >= least and rate[s] >= lift:
-                where[s].append(i)
+    where = _frequent_beginnings(toxic, least)
+    outside = Counter(s for t in ordinary for s in {w[:n] for w in _words(t) for n in range(4, min(12, len(w)) + 1)} if s in where)
+    rate = {s: len(at) / len(toxic) / ((outside[s] + 1) / max(1, len(ordinary))) for s, at in where.items()}
+    where = {s: at for s, at in where.items() if rate[s] >= lift}
     missing, chosen = np.full(len(toxic), cover), []
     while where:
         helps = {s: int((missing[at] > 0).sum()) for s, at in where.items()}
