@@ -2,21 +2,23 @@
 
 All n-grams get one global order, rare ones first.  Two sets that are alike
 enough must share one of their first few n-grams, so those alone are shuffled to
-find candidates.  Each candidate's order is cut into fragments; overlaps are
-counted for every fragment by itself and summed per pair.
-
-Equal sets are joined as one.  Counting links takes all candidate pairs, whose
-number grows with the square of a group of near copies.  Groups alone need
-fewer: every member is first compared with one other, then with the centres of
-its n-grams, and further pairs are compared only between groups that are still
-apart.  No link that could join two groups is lost.
+find candidates.  A short bitmap of each set, one bit for the parity of the
+n-grams that fall on it, tells at least how many n-grams two sets don't share,
+which rules out most wrong candidates.  The rest are compared by their texts:
+overlaps are counted for every fragment of the order by itself and summed per pair.
+
+Equal sets are joined as one.  Groups don't need every link, whose number grows
+with the square of a group of near copies: each text is first compared with the
+most similar of the texts that lead its n-grams, then with the others of those,
+and further pairs are compared only between groups that are still apart.  No
+link that could join two groups is lost.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namelink.llm.texts import SpanHasher, fold_ascii_case, mix64, text_bytes, text_slices, word_table, words
@@ -25,6 +27,7 @@ from namelink.session import ship_package, write_stage
 
 CELL_BITS = 18
 FRAGMENTS = 8
+HUB_TEXTS = 2000
 _TOP = np.uint64(64 - CELL_BITS)
 
 
@@ -68,10 +71,27 @@ def _signed(keys: np.ndarray) -> np.ndarray:
     return (keys ^ np.uint64(1 << 63)).view(np.int64)
 
 
-def _spot(column: str) -> tuple[Column, Column]:
-    """The place of an n-gram in its set, and the set's size."""
-    return (F.expr(f"shiftright({column}, 32)").alias("place"),
-            F.expr(f"{column} & {(1 << 32) - 1}L").alias("n"))
+def _parities(keys: np.ndarray) -> np.ndarray:
+    """A bitmap, at least as long as the set, of which bits an odd number of keys falls on."""
+    size = max(64, 1 << (len(keys) - 1).bit_length())
+    return np.packbits(np.bincount((keys & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1).view(np.int64)
+
+
+def _least_difference(a: str, b: str) -> Column:
+    """How many n-grams two sets don't share, at least: each of them changes one bit.
+
+    The longer bitmap's halves are combined to fit a shorter one.  Sets of far
+    different sizes get 0.
+    """
+    def differing(x: str, y: str) -> str:
+        return f"aggregate(zip_with({x}, {y}, (p, q) -> bit_count(p ^ q)), 0, (total, bits) -> total + bits)"
+
+    def halved(x: str) -> str:
+        half = f"cast(size({x}) div 2 as int)"
+        return f"zip_with(slice({x}, 1, {half}), slice({x}, {half} + 1, {half}), (p, q) -> p ^ q)"
+
+    return F.expr(f"case when size({a}) = size({b}) then {differing(a, b)} when size({a}) = 2 * size({b}) then "
+                  f"{differing(halved(a), b)} when size({b}) = 2 * size({a}) then {differing(a, halved(b))} else 0 end")
 
 
 def _global_order(docs: DataFrame, size: int) -> tuple[np.ndarray, list[int]]:
@@ -100,19 +120,55 @@ def _global_order(docs: DataFrame, size: int) -> tuple[np.ndarray, list[int]]:
     return ranks, np.searchsorted(shares, shares[-1] * np.arange(1, FRAGMENTS) / FRAGMENTS).tolist()
 
 
-def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, count_links: bool = True) -> DataFrame:
-    """``(doc_id, n_shingles, n_links, component_id)`` for every row of ``docs (doc_id, text)``.
+def _compare_texts(docs: DataFrame, pairs: DataFrame, size: int, percent: int, ranks: np.ndarray, bounds: list[int]) -> DataFrame:
+    """The pairs ``(a, b)`` whose texts reach the threshold, by the sum of their fragments' overlaps."""
+    # Each b meets its partners in one task, or in several if it has many, with a copy of its text in each.
+    hubs = write_stage(pairs.groupBy("b").agg(F.ceil(F.count("*") / HUB_TEXTS).alias("parts")), "hubs")
+    visits = hubs.select(F.col("b").alias("id"), F.col("b").alias("hub"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
+                         F.lit(0).alias("turn")).unionByName(pairs.join(hubs, "b").select(
+        F.col("a").alias("id"), F.col("b").alias("hub"), F.expr("pmod(xxhash64(a), parts)").alias("part"), F.lit(1).alias("turn")))
+    # Texts take less room than their n-grams, so those are cut anew.
+    texts = docs.join(write_stage(visits, "visits"), F.col("doc_id") == F.col("id")).select("hub", "part", "turn", "id", "text")
+
+    def overlaps(batches):
+        sets, starts = NgramSets(size, ranks), np.array([0, *bounds], np.uint64) << _TOP
+        place, centres = None, []
+        for batch in batches:
+            rows = []
+            for hub, part, turn, doc, keys in zip(*(c.to_pylist() for c in batch.columns[:4]), sets(batch.column(4))):
+                if place != (hub, part):
+                    place, centres = (hub, part), []
+                if not turn:
+                    centres.append(keys)
+                    continue
+                for centre in centres if len(keys) else ():
+                    at = np.minimum(np.searchsorted(centre, keys), len(centre) - 1)
+                    shared = keys[centre[at] == keys]
+                    cuts = np.diff([*np.searchsorted(shared, starts), len(shared)])
+                    texts = int((mix64(keys).sum() ^ mix64(centre).sum()).view(np.int64))
+                    rows += [(doc, hub, texts, len(keys) + len(centre), f, n) for f, n in enumerate(cuts.tolist()) if n]
+            columns = zip(*rows) if rows else [[]] * 6
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["a", "b", "texts", "total", "fragment", "common"])
+
+    pair = ["a", "b", "texts", "total"]
+    counted = texts.repartition("hub", "part").sortWithinPartitions("hub", "part", "turn").mapInArrow(
+        overlaps, ", ".join(f"{c} long" for c in [*pair, "fragment", "common"]))
+    # Repeated rows repeat their fragments, which count once.
+    counted = counted.groupBy(*pair, "fragment").agg(F.max("common").alias("common")).groupBy(*pair).agg(F.sum("common").alias("common"))
+    return counted.where(f"common * {100 + percent} >= {percent} * total").select("a", "b").distinct()
+
+
+def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """``(doc_id, n_shingles, component_id)`` for every row of ``docs (doc_id, text)``.
 
     Two texts are linked if their sets of ``size``-word n-grams (A-Z in lower
     case, words split at ASCII white space) have a Jaccard similarity of
     ``percent`` / 100 or more.  ``component_id`` is the smallest id that links
-    lead to, the row's own included.  ``n_links`` counts the other sets of n-grams
-    that are linked with this one; rows with equal sets count once.  Without
-    ``count_links`` that column is left out, which spares large groups most
-    comparisons and finds the same components.  Texts with fewer words are one n-gram; null texts and those without words are
-    linked with nothing.  Rows that repeat an id are linked like others; a row
-    without an id takes part under the smallest id of an equal text, and gets
-    null if there is none.  Other columns are ignored.
+    lead to, the row's own included.  Texts with fewer words are one n-gram; null
+    texts and those without words are linked with nothing.  Rows that repeat an
+    id belong to one group, to which the links of any of them lead; a row without
+    an id takes part under the smallest id of an equal text, and gets null if
+    there is none.  Other columns are ignored.
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
@@ -120,119 +176,74 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, count_l
 
     def prefixes(batches):
         sets = NgramSets(size, ranks)
+        kinds = (pa.int64(),) * 3 + (pa.list_(pa.int64()),) * 2
         for batch in batches:
             out = []
             for keys in sets(batch.column(1)):
-                n = len(keys)
-                mixed = mix64(keys)
+                n, mixed = len(keys), mix64(keys)
                 signature = [int(x.view(np.int64)) for x in (mixed.sum(dtype=np.uint64), np.bitwise_xor.reduce(mix64(mixed)))] if n else [0, 0]
-                out.append((n, *signature, _signed(keys[: n - -(-percent * n // 100) + 1]) if n else []))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *[pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(),) * 3 + (pa.list_(pa.int64()),))]],
-                names=["doc_id", "n", "sum", "xor", "prefix"]) if out else batch.slice(0, 0).select([])
+                out.append((n, *signature, _signed(keys[: n - -(-percent * n // 100) + 1]), _parities(mixed)) if n else (0, 0, 0, [], []))
+            columns = zip(*out) if out else [[]] * 5
+            yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array(c, t) for c, t in zip(columns, kinds)]],
+                                             names=["doc_id", "n", "sum", "xor", "prefix", "bits"])
 
-    def segments(batches):
-        sets = NgramSets(size, ranks)
-        starts = np.array([0, *bounds], np.uint64) << _TOP
-        for batch in batches:
-            rows = []
-            for doc, keys in zip(batch.column(0).to_pylist(), sets(batch.column(1))):
-                cuts = [*np.searchsorted(keys, starts).tolist(), len(keys)]
-                rows += [(doc, len(keys), f, _signed(keys[a:b])) for f, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-            columns = zip(*rows) if rows else ([], [], [], [])
-            types = (pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["id", "n", "fragment", "keys"])
-
-    sets = write_stage(docs.mapInArrow(prefixes, "doc_id long, n long, sum long, xor long, prefix array<long>"), "ngram-sets")
+    sets = write_stage(docs.mapInArrow(
+        prefixes, "doc_id long, n long, sum long, xor long, prefix array<long>, bits array<long>"), "ngram-sets")
     same = ["n", "sum", "xor"]
-    classes = sets.where("n > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("id"), F.first("prefix").alias("prefix"))
-    # One number holds an n-gram's place and its set's size: this is the largest shuffle, so its rows are kept short.
-    entries = classes.select("id", "n", F.posexplode("prefix").alias("place", "gram")).select(
-        "gram", "id", F.expr("shiftleft(cast(place as long), 32) + n").alias("spot"))
-    by_gram = Window.partitionBy("gram")
-    spots = entries.withColumn("first", F.min("id").over(by_gram)).withColumn("last", F.max("id").over(by_gram))
-    shared = write_stage(spots.where("first < last").drop("first", "last"), "shared-ngrams")
-    shared = shared.select("gram", "id", *_spot("spot"))
+    classes = write_stage(sets.where("n > 0 and doc_id is not null").groupBy(*same).agg(
+        F.min("doc_id").alias("id"), F.first("prefix").alias("prefix"), F.first("bits").alias("bits")), "text-classes")
+
+    # Every n-gram is led by the text in which it stands first.  The leaders are written before they are joined, so that
+    # Spark can split an n-gram with many texts.
+    entries = classes.select("id", "n", F.posexplode("prefix").alias("place", "gram"))
+    leaders = write_stage(entries.groupBy("gram").agg(
+        F.min(F.struct("place", "n", "id")).alias("lead"), F.min("id").alias("low"), F.max("id").alias("high")
+    ).where("low < high").select("gram", "lead"), "leading-texts")
+    shared = write_stage(entries.join(leaders, "gram"), "shared-ngrams")
 
     # What is left of both sets from a shared n-gram on must suffice for the threshold; so must their sizes.
     possible = (f"least(a_n - a_place, b_n - b_place) * {100 + percent} >= {percent} * (a_n + b_n)"
                 f" and 100 * least(a_n, b_n) >= {percent} * greatest(a_n, b_n)")
 
-    def side(rows: DataFrame, name: str, *more: str) -> DataFrame:
-        return rows.select("gram", *more, *[F.col(c).alias(f"{name}_{c}") for c in ("id", "n", "place")])
-
-    partnered = side(shared, "a").alias("a").join(
-        side(shared, "b").alias("b"), F.expr(f"a.gram = b.gram and a_id <> b_id and {possible}"), "left_semi")
-    shared = write_stage(
-        partnered.select("gram", F.col("a_id").alias("id"), F.col("a_n").alias("n"), F.col("a_place").alias("place"),
-                         F.col("a_id").alias("component")), "partnered-ngrams")
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        """The pairs ``(a, b, a_n, b_n)`` that reach the threshold, by the sum of their fragments' overlaps."""
-        # Fragments are cut anew from the texts of these pairs alone, which takes less room than keeping all of them.
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        parts = docs.join(wanted, docs["doc_id"] == wanted["id"], "left_semi").mapInArrow(
-            segments, "id long, n long, fragment int, keys array<long>")
-        left = parts.select(F.col("id").alias("a"), F.col("n").alias("a_n"), "fragment", F.col("keys").alias("a_keys"))
-        right = parts.select(F.col("id").alias("b"), F.col("n").alias("b_n"), "fragment", F.col("keys").alias("b_keys"))
-        overlaps = pairs.join(left, ["a", "a_n"]).join(right, ["b", "b_n", "fragment"]).select(
-            "a", "b", "a_n", "b_n", "fragment", F.size(F.array_intersect("a_keys", "b_keys")).alias("common"))
-        # Rows that repeat an id repeat its fragments, which count once.
-        overlaps = overlaps.groupBy("a", "b", "a_n", "b_n", "fragment").agg(F.max("common").alias("common"))
-        return overlaps.groupBy("a", "b", "a_n", "b_n").agg(F.sum("common").alias("common")).where(
-            f"common * {100 + percent} >= {percent} * (a_n + b_n)").select("a", "b")
-
-    def apart(grams: DataFrame, links: DataFrame) -> DataFrame:
-        """The n-grams whose texts are still in several groups."""
-        rows = grams.drop("component").join(connected_components(links), "id", "left").withColumn(
-            "component", F.coalesce("component", "id"))
-        rows = rows.withColumn("low", F.min("component").over(by_gram)).withColumn("high", F.max("component").over(by_gram))
-        return write_stage(rows.where("low < high").select("gram", "id", "n", "place", "component"), "groups-apart")
-
-    def to_centres(grams: DataFrame) -> DataFrame:
-        """Every text with the one in which a shared n-gram stands first, if they are in different groups."""
-        centre = F.min(F.struct("place", "n", "id", "component")).over(by_gram)
-        return grams.withColumn("centre", centre).where("component <> centre.component").select(
-            F.col("id").alias("a_id"), F.col("n").alias("a_n"), F.col("place").alias("a_place"),
-            F.col("centre.id").alias("b_id"), F.col("centre.n").alias("b_n"), F.col("centre.place").alias("b_place")
-        ).where(possible)
-
-    def ordered(pairs: DataFrame) -> DataFrame:
-        return pairs.select(
-            F.least("a_id", "b_id").alias("a"), F.greatest("a_id", "b_id").alias("b"),
-            F.expr("if(a_id < b_id, a_n, b_n)").alias("a_n"), F.expr("if(a_id < b_id, b_n, a_n)").alias("b_n")).distinct()
-
-    def joining_links(shared: DataFrame) -> DataFrame:
-        """Links enough to lead from every text to all others of its group."""
-        # One comparison a text joins most groups of copies; only what is still apart is compared further.
-        nearest = to_centres(shared).groupBy("a_id", "a_n").agg(F.min(F.struct("b_id", "b_n")).alias("b")).select("a_id", "a_n", "b.*")
-        compared = write_stage(ordered(nearest), "nearest-pairs")
-        links = write_stage(linked(compared), "nearest-links")
-
-        shared = apart(shared, links)
-        more = write_stage(ordered(to_centres(shared)).join(compared, ["a", "b", "a_n", "b_n"], "left_anti"), "centre-pairs")
-        compared = compared.unionByName(more)
-        links = links.unionByName(write_stage(linked(more), "centre-links"))
-
-        shared = apart(shared, links)
-        across = side(shared, "a", "component").alias("a").join(
-            side(shared.withColumnRenamed("component", "other"), "b", "other").alias("b"), "gram"
-        ).where(f"a_id < b_id and component <> other and {possible}")
-        rest = ordered(across).join(compared, ["a", "b", "a_n", "b_n"], "left_anti")
-        return links.unionByName(write_stage(linked(write_stage(rest, "other-pairs")), "links"))
-
-    if count_links:
-        every = side(shared, "a").alias("a").join(side(shared, "b").alias("b"), "gram").where(f"a_id < b_id and {possible}")
-        links = write_stage(linked(write_stage(ordered(every), "candidate-pairs")), "links")
-    else:
-        links = joining_links(shared)
+    def side(name: str, rows: DataFrame) -> DataFrame:
+        return rows.withColumnsRenamed({c: f"{name}_{c}" for c in rows.columns if c != "gram"})
+
+    def close(pairs: DataFrame) -> DataFrame:
+        """The distinct pairs whose bitmaps allow a link, with the least number of n-grams they don't share."""
+        bitmaps = classes.select("id", "n", "bits")
+        both = pairs.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct().join(
+            bitmaps.toDF("a", "a_n", "a_bits"), "a").join(bitmaps.toDF("b", "b_n", "b_bits"), "b")
+        return both.withColumn("gap", _least_difference("a_bits", "b_bits")).where(
+            f"gap * {100 + percent} <= {100 - percent} * (a_n + b_n)").groupBy("a", "b").agg(F.min("gap").alias("gap"))
+
+    def grouped(rows: DataFrame, links: DataFrame, *ids: str) -> DataFrame:
+        """The rows with the group, ``<id>_group``, of each of some ids."""
+        groups = connected_components(links)
+        for x in ids:
+            rows = rows.join(groups.toDF(x, f"{x}_group"), x, "left").withColumn(f"{x}_group", F.coalesce(f"{x}_group", x))
+        return rows
+
+    def compare(pairs: DataFrame, name: str) -> DataFrame:
+        return write_stage(_compare_texts(docs, pairs, size, percent, ranks, bounds), name)
+
+    led = side("a", shared.select("gram", "id", "n", "place")).join(
+        side("b", leaders.select("gram", "lead.*")), "gram").where(f"a_id <> b_id and {possible}")
+    led = write_stage(close(led), "led-pairs")
+    nearest = write_stage(led.groupBy("a").agg(F.min(F.struct("gap", "b"))["b"].alias("b")), "nearest-pairs")
+    links = compare(nearest, "nearest-links")
+
+    more = grouped(led, links, "a", "b").where("a_group <> b_group").select("a", "b").join(nearest, ["a", "b"], "left_anti")
+    links = links.unionByName(compare(write_stage(more, "more-led-pairs"), "more-links"))
+
+    # Only n-grams with a text outside their leader's group can hold another link between groups.
+    members = write_stage(grouped(shared.select("gram", "id", "n", "place", F.col("lead.id").alias("lead")), links, "id", "lead"), "group-ngrams")
+    split = write_stage(members.where("id_group <> lead_group").select("gram").distinct(), "split-ngrams")
+    members = members.join(split, "gram", "left_semi").drop("lead", "lead_group")
+    across = side("a", members).join(side("b", members), "gram").where(f"a_id < b_id and a_id_group <> b_id_group and {possible}")
+    rest = close(across).select("a", "b").join(led, ["a", "b"], "left_anti").join(led.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti")
+    links = links.unionByName(compare(write_stage(rest, "other-pairs"), "other-links"))
 
     component = connected_components(links)
-    degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
-    found = classes.select(*same, "id").join(component, "id", "left")
-    if count_links:
-        found = found.join(degree, "id", "left")
-    found = found.withColumn("component_id", F.coalesce("component", "id")).drop("id", "component")
+    found = classes.select(*same, "id").join(component, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
     return sets.select("doc_id", *same).join(found, same, "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), *[F.coalesce("n_links", F.lit(0)).alias("n_links")] * count_links,
-        F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -41,8 +41,8 @@ def test_piecewise_encoding_equals_whole_texts():
     from tokenizers import Tokenizer
 
     whole = Tokenizer.from_file(tokenizer_path())
-    whole.encode_special_tokens = True
-    texts = [t for _, t in ODD] + ["a   b\n\n c", " x ", "“q” 　 z 3.14's", "<|endoftext|> \t tab"]
+    texts = [t for _, t in ODD] + ["a   b\n\n c", " x ", "“q” 　 z 3.14's", "<|endoftext|> \t tab", "a <|endoftext|> b",
+                                   "a  <|endoftext|><|endoftext|>b.", "x<|endoftext|>", "<<|endof", "text|>", "<|endoftext|>"]
     ids, lengths = encoder(tokenizer_path()).encode(pa.array(texts))
     parts = np.split(ids, np.cumsum(lengths)[:-1])
     assert [p.tolist() for p in parts] == [whole.encode(t or "", add_special_tokens=False).ids for t in texts]
@@ -153,23 +153,31 @@ def test_similar_documents_equal_brute_force(spark, odd_rows, no_rows):
             for b in sets:
                 if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 70 * len(sets[a] | sets[b]):
                     group[a] = group[b] = min(group[a], group[b])
-    different = {frozenset(s) for s in sets.values() if s}
-    links = {i: sum(s != t and 100 * len(s & t) >= 70 * len(s | t) for t in different) for i, s in sets.items()}
     table = spark.createDataFrame(docs, "doc_id long, text string")
     found = jaccard_join.similar_documents(table, 2, 70).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
-    assert {r.doc_id: r.n_links for r in found} == links
-    found = jaccard_join.similar_documents(table, 2, 70, count_links=False).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
     assert jaccard_join.similar_documents(odd_rows).count() == len(ODD)
     assert jaccard_join.similar_documents(no_rows).count() == 0
 
 
-def test_links_are_counted_inside_groups(spark):
+def test_bitmaps_never_overstate_the_difference(spark):
+    rng = np.random.default_rng(4)
+    rows = []
+    for _ in range(300):
+        keys = rng.integers(0, 2**63, rng.integers(1, 400)).astype(np.uint64)
+        a, b = (np.unique(rng.choice(keys, rng.integers(1, len(keys) + 1))) for _ in "ab")
+        rows.append((len(np.setxor1d(a, b)), jaccard_join._parities(a).tolist(), jaccard_join._parities(b).tolist()))
+    found = spark.createDataFrame(rows, "apart long, a array<long>, b array<long>").withColumn("least", jaccard_join._least_difference("a", "b"))
+    assert found.where("least > apart").isEmpty()
+    assert found.where("least > 0").count() > 100
+
+
+def test_texts_with_many_partners_are_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "HUB_TEXTS", 3)
     words = [f"w{i}" for i in range(60)]
     copies = [(k, " ".join([*words[:k], "new", *words[k + 1 :]])) for k in range(12)]
     found = jaccard_join.similar_documents(spark.createDataFrame(copies, "doc_id long, text string"), 1, 80).collect()
-    assert {(r.n_links, r.component_id) for r in found} == {(11, 0)}
+    assert {r.component_id for r in found} == {0}
 
 
 def test_edit_distance_equals_table():
@@ -245,6 +253,22 @@ def test_held_out_accuracy(spark, medium, job, label):
     assert above > 0.85
 
 
+@pytest.mark.parametrize("module, column", [(quality, "quality"), (toxicity, "toxicity")])
+def test_odd_rows_are_scored(spark, odd_rows, no_rows, module, column):
+    labels = spark.createDataFrame([(i % 5, int(i % 5 == 3)) for i in range(20)], "doc_id long, label int")
+    for docs, sample in ((odd_rows, labelled_texts(odd_rows, labels, "label")), (odd_rows, labelled_texts(no_rows, labels, "label")),
+                         (no_rows, labelled_texts(odd_rows, labels, "label"))):
+        scores = module.score_documents(docs, sample)
+        assert scores.columns == [*docs.columns, column]
+        assert scores.count() == scores.where(F.col(column).between(0, 1)).count() == docs.count()
+
+
+def test_equal_texts_get_the_share_of_their_labels(spark):
+    sample = spark.createDataFrame([("same text", i % 4 // 3, 1.0) for i in range(80)], "text string, label int, weight double")
+    scored = quality.score_documents(sample.drop("label", "weight").limit(1), sample).first()
+    assert scored.quality == pytest.approx(0.25, abs=0.01)
+
+
 @pytest.mark.parametrize("module, column", [(quality, "quality"), (toxicity, "toxicity")])
 def test_scores_follow_class_shares_in_small_samples(spark, module, column):
     texts = ["a b c", "One, two. Three", "x y! 7 8 9"]
