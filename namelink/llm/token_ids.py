@@ -3,7 +3,8 @@
 The tokenizer's split rule never lets a token reach from a non-space character
 into following white space, nor from an ASCII letter or digit into following
 punctuation.  A text may therefore be cut at such places and its pieces encoded
-one by one: the ids are the same.  Text repeats its words, so encoding only the
+one by one: the ids are the same.  A special token in the text is a piece of its
+own, as it is for the tokenizer.  Text repeats its words, so encoding only the
 distinct pieces is several times faster than encoding every text as one string.
 """
 
@@ -51,12 +52,12 @@ def _after_wide_space(data: np.ndarray, at: np.ndarray) -> np.ndarray:
 class TokenEncoder:
     """Texts to token ids.  ``cache_pieces`` bounds the memory of the cache and has no effect on the ids."""
 
-    def __init__(self, path: str, cache_pieces: int = 1_000_000):
+    def __init__(self, path: str, cache_pieces: int = 250_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._special = [t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._limit = cache_pieces
         self._classes = _byte_classes()
         self._hash = SpanHasher()
@@ -104,6 +105,16 @@ class TokenEncoder:
         cut[1:] = ((kind[1:] == _SPACE) & (kind[:-1] != _SPACE)) | ((kind[1:] == _PUNCTUATION) & (kind[:-1] == _LETTER))
         wide = np.flatnonzero(cut & (kind == _SPACE) & (np.roll(data, 1) >= 0x80))
         cut[wide[_after_wide_space(data, wide)]] = False
+        raw = data.tobytes()
+        for token in self._special:
+            at = raw.find(token)
+            while at >= 0:
+                end = at + len(token)
+                if np.searchsorted(offsets, at, "right") == np.searchsorted(offsets, end - 1, "right"):  # within one text
+                    cut[at + 1 : end] = False
+                    cut[at] = True
+                    cut[end : end + 1] = True
+                at = raw.find(token, end)
         cut[offsets[offsets < len(data)]] = True
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(data))
@@ -114,7 +125,6 @@ class TokenEncoder:
             if len(self._known) + len(new) > self._limit:
                 self._clear()
                 new = range(len(keys))
-            raw = data.tobytes()
             spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist())
             self._add([keys[k] for k in new], [raw[s:e].decode() for s, e in spans])
         slot = np.fromiter(map(self._known.__getitem__, keys), np.int64, len(keys))[inverse]
