@@ -8,6 +8,8 @@ scoring needs no Python and no model file.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -75,18 +77,22 @@ def fit_rules(sample: DataFrame, trees: int = 20, depth: int = 3, penalty: float
     """The constant and the weighted rules learned from ``(text, label, weight)`` rows, which should be a bounded sample.
 
     Rows count by their weights in the logistic fit, so scores follow the classes' true shares.
-    With no rows of one class there are no rules, and the constant gives every
-    text a probability near the share of label 1.
+    Where there is nothing to tell the classes apart, because one has no rows or
+    because all texts are alike, there are no rules, and the constant gives every
+    text the share of label 1.
     """
     names = list(text_statistics(F.col("text")))
     rows = write_stage(sample_statistics(sample), "quality-sample")
-    n, positive = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    n, positive = rows.agg(F.coalesce(F.sum("weight"), F.lit(0.0)), F.coalesce(F.sum(F.col("label") * F.col("weight")), F.lit(0.0))).first()
+    share = math.log((positive + 1e-4) / (n - positive + 1e-4))
     if positive in (0, n):
-        return (8.0 if positive else -8.0 if n else 0.0), []
+        return share, []
     inputs = VectorAssembler(inputCols=names, outputCol="features").transform(rows)
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=3, seed=seed,
                                     featureSubsetStrategy="onethird").fit(inputs)
     rules = sorted({r for tree in forest.trees for r in tree_rules(tree._call_java("rootNode"), names)})
+    if not rules:
+        return share, []
     columns = [f"rule_{i}" for i in range(len(rules))]
     hits = rows.select("label", "weight", *[rule_column(r).alias(c) for r, c in zip(rules, columns)])
     hits = VectorAssembler(inputCols=columns, outputCol="features").transform(hits).select("label", "weight", "features").cache()
