@@ -21,9 +21,9 @@ def write_shards(docs: DataFrame, path: str, shards: int = SHARDS, seed: int = 2
                  bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Write ``docs`` to ``path/shard=0`` and so on, with each row's place in its shard as ``slot``.
 
-    ``doc_id`` spreads the rows, so it should tell most of them apart; null ids
-    and repeated rows are kept like any other.  The same table and seed give the
-    same shards.  All columns are kept but those named ``shard`` or ``slot``,
+    ``doc_id`` spreads the rows, or the text where there is none, so they should
+    tell most rows apart; repeated rows are kept like any other.  The order
+    depends on ``seed`` and on how Spark deals out the buckets.  All columns are kept but those named ``shard`` or ``slot``,
     which are replaced.  Columns must be of types that can be ordered.  Returns
     the written table; an empty table gives empty shards.
     """
@@ -31,7 +31,7 @@ def write_shards(docs: DataFrame, path: str, shards: int = SHARDS, seed: int = 2
     columns = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
     size = docs.agg(F.sum(F.octet_length("text") + F.lit(64))).first()[0] or 0
     buckets = size // bucket_bytes + 1
-    bucket = F.pmod(F.xxhash64(F.lit(seed), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), F.lit(buckets))
+    bucket = F.pmod(F.xxhash64(F.lit(seed), F.coalesce(F.col("doc_id").cast("string"), F.col("text"))), F.lit(buckets))
 
     # One row per bucket of tens of megabytes; the running sum gives each bucket's place in the order of all rows.
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -42,7 +42,7 @@ def write_shards(docs: DataFrame, path: str, shards: int = SHARDS, seed: int = 2
     total = docs.count()
 
     row = F.struct("doc_id", *[c for c in columns if c != "doc_id"])
-    scattered = docs.select(bucket.alias("_bucket"), row.alias("_row")).repartition("_bucket")
+    scattered = docs.select(bucket.alias("_bucket"), row.alias("_row")).repartition(buckets, "_bucket")
     shuffled = (
         scattered.groupBy("_bucket").agg(F.sort_array(F.collect_list("_row")).alias("_rows"))
         .join(starts, "_bucket")
