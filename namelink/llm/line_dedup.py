@@ -40,7 +40,8 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     lines = docs.select("row_key", "doc_id", F.posexplode(line).alias("place", "line")).select(
         "row_key", "doc_id", "place", F.xxhash64("line").alias("id"),
         F.greatest(F.lit(1), F.size(F.split(F.trim("line"), r"\s+"))).cast("long").alias("words"))
-    often = lines.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id")
+    # Written before it is joined, so that Spark can split a line that many texts hold.
+    often = write_stage(lines.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id"), "repeated-lines")
 
     # Stretches of lines that all occur elsewhere, if long enough to hold a run.
     in_text = Window.partitionBy("row_key").orderBy("place")
@@ -87,7 +88,7 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     named = write_stage(named, "runs")
     interval = ["n_lines", "head", "tail"]
     first = named.groupBy(*interval).agg(F.min("position").alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    return named.join(first, interval).where("position <> first").select("row_key", "start", "n_lines")
+    return named.join(write_stage(first, "first-runs"), interval).where("position <> first").select("row_key", "start", "n_lines")
 
 
 def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
