@@ -16,6 +16,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours to it.  A chain shrinks by a constant factor each time, so the
     number of rounds grows with the logarithm of its length.  Only minima are
     gathered per node, and each round's edges are written to the shared folder.
+    So are the minima before they are joined, which lets Spark split a node with
+    many neighbours.
     """
     edges = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).where("high > low").distinct()
     edges, before = write_stage(edges, "edges"), None
@@ -25,10 +27,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         before = state
         both = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
-        smallest = both.groupBy("high").agg(F.min("low").alias("least"))
-        large = both.join(smallest, "high").where("low > high").select(
-            F.col("low").alias("high"), F.least("high", "least").alias("low")).distinct()
-        smallest = large.groupBy("high").agg(F.min("low").alias("least"))
+        smallest = write_stage(both.groupBy("high").agg(F.min("low").alias("least")), "smallest-neighbours")
+        large = write_stage(both.join(smallest, "high").where("low > high").select(
+            F.col("low").alias("high"), F.least("high", "least").alias("low")).distinct(), "larger-neighbours")
+        smallest = write_stage(large.groupBy("high").agg(F.min("low").alias("least")), "smallest-neighbours")
         small = large.join(smallest, "high")
         edges = write_stage(
             small.select("high", F.col("least").alias("low"))
