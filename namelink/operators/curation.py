@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from namelink.functions.text import normalize_name
+
 OVERRIDE_COLUMNS = ("source_name", "source_key", "registry_id", "registry_name", "note", "locked", "updated_at")
 
 
@@ -26,6 +29,23 @@ def merge_stopwords(current: DataFrame, proposal: DataFrame, new_batch: int = 2)
     return cur.unionByName(new)
 
 
+def confirmed_overrides(decisions: DataFrame, existing: DataFrame, stopwords: Iterable[str | None], run_time: str) -> DataFrame:
+    """The ``existing`` overrides plus one for every key that reviewers have confirmed a company for.
+
+    Of several decisions on a key and company the latest counts, and of several
+    confirmed companies the one decided last.  An existing override beats
+    reviews, so running again on the result adds nothing.
+    """
+    latest = F.struct("decided_at", "decision_id", "accepted", "source_name", "registry_name")
+    keyed = decisions.withColumn("source_key", normalize_name(F.col("source_name"), stopwords)).where("source_key is not null")
+    per_pair = keyed.groupBy("source_key", "registry_name").agg(F.max(latest).alias("last")).where("last.accepted")
+    confirmed = per_pair.groupBy("source_key").agg(F.max("last").alias("last")).join(existing, "source_key", "left_anti")
+    nothing = F.lit(None).cast("string")
+    return existing.select(*OVERRIDE_COLUMNS).unionByName(confirmed.select(
+        "last.source_name", "source_key", nothing.alias("registry_id"), "last.registry_name", nothing.alias("note"),
+        F.lit(True).alias("locked"), F.lit(run_time).cast("timestamp").alias("updated_at")))
+
+
 @dataclass
 class PreparedOverrides:
     valid: DataFrame

@@ -92,6 +92,21 @@ def apply_edits(current: DataFrame, edits: DataFrame) -> DataFrame:
     return _apply_updates(rows, _latest_updates(updates))
 
 
+def with_manual(manual: DataFrame, automatic: DataFrame, run_date: str) -> DataFrame:
+    """The mapping to publish: hand-kept rows, and automatic ones for all other names.
+
+    A name's latest manual row replaces the automatic one as a whole, with its
+    NULL fields, even if no record uses the name.  ``origin`` tells them apart.
+    """
+    # NULLs sort first; equal times fall to the smallest values.
+    latest = F.min(F.struct((-F.unix_micros("add_dt")).alias("age"), *EDIT_FIELDS)).alias("row")
+    kept = manual.groupBy("source_name").agg(latest).select("source_name", "row.*").drop("age")
+    rest = automatic.join(kept.select("source_name"), "source_name", "left_anti")
+    both = kept.withColumn("origin", F.lit("manual")).unionByName(
+        rest.select("source_name", *EDIT_FIELDS).withColumn("origin", F.lit("auto")))
+    return both.select("source_name", *EDIT_FIELDS, F.to_date(F.lit(run_date)).alias("update_dt"), "origin")
+
+
 def insert_mappings(current: DataFrame, edits: DataFrame) -> DataFrame:
     """Current rows plus one row per distinct insert edit, stamped with its edit time."""
     ins = edits.dropDuplicates(["edit_id"]).where(normalized_op(F.col("op")) == "insert")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namelink.functions import cleaning as C
@@ -38,6 +38,28 @@ def registry_names(registry: DataFrame, stopwords: Iterable[str | None]) -> Data
     return names.withColumn("name_key", normalize_name(F.col("company"), stopwords))
 
 
+def consolidate_companies(registry: DataFrame, stopwords: Iterable[str | None]) -> DataFrame:
+    """One current record per company key, merged from all cleaned rows that carry it.
+
+    Rows are ranked by latest ``update_dt``, then lowest ``(file_id, row_idx)``.
+    The name, the address as a whole, the code and the phone each come from the
+    first row that has one, so an address never mixes rows.  ``n_lists`` counts
+    the lists that name the company.
+    """
+    per_key = registry.withColumn("name_key", normalize_name(F.col("company"), stopwords)).where("name_key is not null")
+    rank = (F.col("update_dt").isNull(), -F.unix_date("update_dt"), F.col("file_id"), F.col("row_idx"))
+
+    def first(*fields: str) -> Column:
+        row = F.struct(*[c.alias(f"_{i}") for i, c in enumerate(rank)], *fields)
+        return F.min(F.when(F.col(fields[0]).isNotNull(), row))
+
+    merged = per_key.groupBy("name_key").agg(
+        first("company").alias("name"), first("naic").alias("code"), first("address", "city", "state", "zip").alias("place"),
+        first("phone").alias("call"), F.max("update_dt").alias("update_dt"), F.count_distinct("file_id").alias("n_lists"))
+    return merged.select("name_key", "name.company", "code.naic", "place.address", "place.city", "place.state", "place.zip",
+                         "call.phone", "update_dt", "n_lists")
+
+
 def registry_key_groups(registry: DataFrame, stopwords: Iterable[str | None]) -> DataFrame:
     """Keys held by at least two distinct company values.
 

@@ -23,11 +23,13 @@ small, and splits partitions that a hot key fills (adaptive skew joins).
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from namelink.functions.text import ACCEPT_THRESHOLD, first_char, pair_features, split_tokens
+from namelink.session import write_stage
 
 PAIR_COLUMNS = ("source_name", "registry_name", "score", "method")
 LENGTH_WINDOW = 10
@@ -154,14 +156,40 @@ def score_candidates(candidates: DataFrame, cfg: TierConfig = TierConfig()) -> D
     )
 
 
-@dataclass
 class TierResult:
-    """Every intermediate table of one tiered run."""
+    """Every intermediate table of one tiered run, planned when it is first asked for.
 
-    exact: DataFrame
-    prefix: DataFrame
-    candidates: DataFrame
-    fuzzy: DataFrame
+    The names that a tier leaves are written once, so later tiers don't plan it again.
+    """
+
+    def __init__(self, source: DataFrame, registry: DataFrame, cfg: TierConfig):
+        self._source, self._registry, self._cfg = source, registry, cfg
+
+    @cached_property
+    def exact(self) -> DataFrame:
+        return match_normalized(self._source, self._registry)
+
+    @cached_property
+    def _after_exact(self) -> DataFrame:
+        return write_stage(unmatched(self._source, self.exact), "names-after-exact")
+
+    @cached_property
+    def prefix(self) -> DataFrame:
+        return match_prefix(self._after_exact, self._registry)
+
+    @cached_property
+    def _after_prefix(self) -> DataFrame:
+        return write_stage(unmatched(self._after_exact, self.prefix), "names-after-prefix")
+
+    @cached_property
+    def candidates(self) -> DataFrame:
+        return block_candidates(self._after_prefix, self._registry, self._cfg)
+
+    @cached_property
+    def fuzzy(self) -> DataFrame:
+        if self._cfg.min_shared_tokens < 1:
+            return score_candidates(self.candidates, self._cfg)
+        return score_candidates(token_candidates(self._after_prefix, self._registry, self._cfg), self._cfg)
 
     def all_pairs(self) -> DataFrame:
         cols = list(PAIR_COLUMNS)
@@ -174,14 +202,7 @@ class TierResult:
 
 def run_tiers(source: DataFrame, registry: DataFrame, cfg: TierConfig = TierConfig()) -> TierResult:
     """Exact, then prefix for the rest, then blocked fuzzy scoring for what is left."""
-    exact = match_normalized(source, registry)
-    rest1 = unmatched(source, exact)
-    prefix = match_prefix(rest1, registry)
-    rest2 = unmatched(rest1, prefix)
-    candidates = block_candidates(rest2, registry, cfg)
-    sharing = token_candidates(rest2, registry, cfg) if cfg.min_shared_tokens >= 1 else candidates
-    fuzzy = score_candidates(sharing, cfg)
-    return TierResult(exact, prefix, candidates, fuzzy)
+    return TierResult(source, registry, cfg)
 
 
 def best_match(pairs: DataFrame) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namelink.functions import cleaning as C
+from namelink.operators.carriers import utc_day
 from namelink.operators.registry import filter_type_contains
 from namelink.operators.two_pass import publishable, two_pass_mapping
 from namelink.plans.context import DEFAULT_RUN_DATE, MatchContext
-from namelink.session import output_root, write_stage
+from namelink.session import output_root, work_dir, write_stage
 from namelink.sources import pages as PG
 from namelink.sources import workbooks as WB
 from namelink.sources.sinks import publish, publish_date, write_table
@@ -128,17 +129,44 @@ def promote_header(spark: SparkSession, folder: str) -> DataFrame:
     return Decoded(spark, _workbooks(spark, folder)).records
 
 
-def build_snapshot(decoded: Decoded, run_date: str) -> DataFrame:
-    """Cleaned registry rows of all readable workbooks, dated by B4 and by the run date."""
+def snapshot_rows(decoded: Decoded) -> DataFrame:
+    """Cleaned registry rows of all readable workbooks, dated by B4."""
     recs = decoded.records
     sheet_nulls = {c: C.nullify_tokens(F.col(c), C.SHEET_MISSING_TOKENS) for c in C.REGISTRY_COLUMNS}
     recs = C.clean_registry_columns(recs.withColumns(sheet_nulls))
     dated = recs.join(decoded.as_of, "file_id", "left")
-    return dated.select(
-        "file_id", "row_idx", *C.REGISTRY_COLUMNS,
-        F.col("as_of_date").alias("update_dt"),
-        F.to_date(F.lit(run_date)).alias("snapshot_date"),
-    )
+    return dated.select("file_id", "row_idx", *C.REGISTRY_COLUMNS, F.col("as_of_date").alias("update_dt"))
+
+
+def build_snapshot(decoded: Decoded, run_date: str) -> DataFrame:
+    """The rows of all readable workbooks as the snapshot of one date."""
+    return snapshot_rows(decoded).withColumn("snapshot_date", F.to_date(F.lit(run_date)))
+
+
+def rebuild_dates(path: str, workbooks: DataFrame) -> DataFrame:
+    """Build anew the dates of the snapshot table at ``path`` that have a readable workbook, and return the whole table.
+
+    A workbook belongs to the UTC date on which it was fetched.  All dates are
+    replaced by one write; other dates stay as they are.
+    """
+    spark = workbooks.sparkSession
+    decoded = Decoded(spark, workbooks)
+    write_table(decoded.unreadable, f"{path}-unreadable")
+    days = workbooks.select("file_id", utc_day(F.col("fetched_at")).alias("snapshot_date"))
+    rows = write_stage(snapshot_rows(decoded).join(days, "file_id"), "rebuilt-snapshots")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date").parquet(path)
+    # A write leaves alone the dates that it has no rows for, so those whose workbooks hold none are emptied one by one.
+    empty = decoded.readable.join(days, "file_id").select("snapshot_date").distinct().join(rows, "snapshot_date", "left_anti")
+    for day in empty.collect():
+        publish_date(rows.limit(0), path, "snapshot_date", str(day["snapshot_date"]))
+    return spark.read.schema(rows.schema).parquet(path).select("file_id", "row_idx", *C.REGISTRY_COLUMNS, "update_dt", "snapshot_date")
+
+
+def rebuild_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """The dated snapshot table with all dates of the archived workbooks built anew in one run."""
+    path = work_dir(spark, "registry-snapshots")
+    read_table(spark, folder, "registry_snapshots").write.partitionBy("snapshot_date").parquet(path)
+    return rebuild_dates(path, read_table(spark, folder, "workbooks", ["file_id", "url", "content", "fetched_at"]))
 
 
 def refresh(spark: SparkSession, workbooks: DataFrame, root: str, run_date: str) -> DataFrame:

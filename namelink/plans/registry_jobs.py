@@ -10,6 +10,8 @@ from namelink.operators import registry as RG
 from namelink.operators.aliases import dangling_aliases as find_dangling_aliases
 from namelink.plans import duck_sql
 from namelink.plans.context import MatchContext
+from namelink.session import output_root
+from namelink.sources.sinks import publish
 from namelink.sources.tables import read_table, stopword_list
 
 _IDS = ("file_id", "row_idx")
@@ -77,6 +79,12 @@ def normalize_registry_names(spark: SparkSession, folder: str) -> DataFrame:
     return RG.registry_names(clean_registry(spark, folder), stopword_list(spark, folder))
 
 
+def consolidated_registry(spark: SparkSession, folder: str) -> DataFrame:
+    """One current record per property and casualty company, merged from all lists and written as a table."""
+    ctx = MatchContext(spark, folder)
+    return publish(RG.consolidate_companies(ctx.registry_contains, ctx.stopwords), f"{output_root(spark)}/consolidated_registry")
+
+
 def registry_key_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Keys shared by several company names, which make matches fan out."""
     return RG.registry_key_groups(clean_registry(spark, folder), stopword_list(spark, folder))

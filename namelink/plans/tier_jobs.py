@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from namelink.functions.text import normalize_name
 from namelink.operators import tiers as T
-from namelink.operators.curation import OVERRIDE_COLUMNS
+from namelink.operators.curation import OVERRIDE_COLUMNS, confirmed_overrides
 from namelink.operators.registry import registry_names
 from namelink.plans import duck_sql
 from namelink.plans.context import MatchContext
@@ -75,6 +75,13 @@ def prepare_overrides(spark: SparkSession, folder: str) -> DataFrame:
     return publish(ctx.overrides.valid, f"{root}/overrides").select(*OVERRIDE_COLUMNS)
 
 
+def overrides_from_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """The override table filled from review decisions, so that names confirmed once stay matched."""
+    ctx = MatchContext(spark, folder)
+    filled = confirmed_overrides(ctx.table("review_decisions"), ctx.overrides.valid, ctx.stopwords, ctx.run_time)
+    return publish(filled, f"{output_root(spark)}/overrides")
+
+
 def match_overrides(spark: SparkSession, folder: str) -> DataFrame:
     """Carrier names taken over by locked overrides."""
     return MatchContext(spark, folder).overridden

@@ -13,6 +13,7 @@ import math
 import re
 import zipfile
 import xml.etree.ElementTree as ET
+from decimal import Decimal
 
 NS_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 NS_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -20,10 +21,8 @@ NS_PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 
 ZIP_MAGIC = b"PK\x03\x04"
 
-# Built-in number formats that display a date or time.
-BUILTIN_DATE_FORMATS = frozenset(range(14, 23)) | frozenset(range(27, 37)) | frozenset(range(45, 48)) | frozenset(
-    range(50, 59)
-)
+# Built-in number formats that display a date; 18 to 21, 32, 33 and 45 to 47 display times alone.
+BUILTIN_DATE_FORMATS = frozenset((*range(14, 18), 22, *range(27, 32), *range(34, 37), *range(50, 59)))
 
 _CELL_REF = re.compile(r"([A-Za-z]+)(\d+)")
 
@@ -42,10 +41,10 @@ def sniff(content: bytes | None) -> str:
 
 
 def _is_date_format(code: str) -> bool:
-    """True when a custom number format code displays a date part."""
+    """True when a custom number format code displays a day, a year or a month; an ``m`` beside hours or seconds is minutes."""
     cleaned = re.sub(r'"[^"]*"|\\.|\[[^\]]*\]', "", code)
-    cleaned = cleaned.split(";")[0]
-    return bool(re.search(r"[dmyDMY]", cleaned))
+    cleaned = re.sub(r"(h+[^a-z]*)m{1,2}(?!m)|(?<!m)m{1,2}([^a-z]*s)", r"\1\2", cleaned.split(";")[0].lower())
+    return bool(re.search("[dmy]", cleaned.replace("am/pm", "").replace("a/p", "")))
 
 
 def _column_index(letters: str) -> int:
@@ -71,7 +70,7 @@ def _text_of(si: ET.Element) -> str:
 def _format_number(v: float) -> str:
     if math.isfinite(v) and v == int(v):
         return str(int(v))
-    return repr(v)
+    return format(Decimal(repr(v)), "f") if math.isfinite(v) else repr(v)
 
 
 def serial_to_date(serial: float, date1904: bool = False) -> dt.date:

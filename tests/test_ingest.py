@@ -156,6 +156,18 @@ def test_large_numbers_keep_their_digits():
     from namelink.sources.xlsx import _format_number
 
     assert _format_number(1e17) == "100000000000000000"
+    assert _format_number(0.00001) == "0.00001"
+    assert _format_number(-1.5) == "-1.5"
+
+
+@pytest.mark.parametrize("code,is_date", [
+    ("yyyy-mm-dd", True), ("m/d/yy h:mm", True), ("mmm", True), ('"day" 0', False), ("h:mm", False), ("h:mm AM/PM", False),
+    ("[h]:mm:ss", False), ("mm:ss.0", False), ("mmmm h:mm", True), ("0.00", False), ("MM/YY", True),
+])
+def test_time_formats_are_no_dates(code, is_date):
+    from namelink.sources.xlsx import _is_date_format
+
+    assert _is_date_format(code) is is_date
 
 
 @pytest.mark.parametrize("page,href", [  # pages made up for this test
