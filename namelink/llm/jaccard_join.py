@@ -216,13 +216,6 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         return both.withColumn("gap", _least_difference("a_bits", "b_bits")).where(
             f"gap * {100 + percent} <= {100 - percent} * (a_n + b_n)").groupBy("a", "b").agg(F.min("gap").alias("gap"))
 
-    def grouped(rows: DataFrame, links: DataFrame, *ids: str) -> DataFrame:
-        """The rows with the group, ``<id>_group``, of each of some ids."""
-        groups = connected_components(links)
-        for x in ids:
-            rows = rows.join(groups.toDF(x, f"{x}_group"), x, "left").withColumn(f"{x}_group", F.coalesce(f"{x}_group", x))
-        return rows
-
     def compare(pairs: DataFrame, name: str) -> DataFrame:
         return write_stage(_compare_texts(docs, pairs, size, percent, ranks, bounds), name)
 
@@ -232,18 +225,26 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     nearest = write_stage(led.groupBy("a").agg(F.min(F.struct("gap", "b"))["b"].alias("b")), "nearest-pairs")
     links = compare(nearest, "nearest-links")
 
-    more = grouped(led, links, "a", "b").where("a_group <> b_group").select("a", "b").join(nearest, ["a", "b"], "left_anti")
+    # Texts that lead to one text within two links are in one group already.
+    onward = links.join(links.toDF("b", "next"), "b", "left").select("a", F.least("b", F.coalesce("next", "b")).alias("root"))
+    more = led.join(nearest, ["a", "b"], "left_anti")
+    for x in ("a", "b"):
+        more = more.join(onward.toDF(x, f"{x}_root"), x, "left").withColumn(f"{x}_root", F.coalesce(f"{x}_root", x))
+    more = more.where("a_root <> b_root").select("a", "b")
     links = links.unionByName(compare(write_stage(more, "more-led-pairs"), "more-links"))
 
     # Only n-grams with a text outside their leader's group can hold another link between groups.
-    members = write_stage(grouped(shared.select("gram", "id", "n", "place", F.col("lead.id").alias("lead")), links, "id", "lead"), "group-ngrams")
+    groups = write_stage(connected_components(links), "groups")
+    members = shared.select("gram", "id", "n", "place", F.col("lead.id").alias("lead"))
+    for x in ("id", "lead"):
+        members = members.join(groups.toDF(x, f"{x}_group"), x, "left").withColumn(f"{x}_group", F.coalesce(f"{x}_group", x))
+    members = write_stage(members, "group-ngrams")
     split = write_stage(members.where("id_group <> lead_group").select("gram").distinct(), "split-ngrams")
     members = members.join(split, "gram", "left_semi").drop("lead", "lead_group")
     across = side("a", members).join(side("b", members), "gram").where(f"a_id < b_id and a_id_group <> b_id_group and {possible}")
     rest = close(across).select("a", "b").join(led, ["a", "b"], "left_anti").join(led.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti")
-    links = links.unionByName(compare(write_stage(rest, "other-pairs"), "other-links"))
-
-    component = connected_components(links)
+    others = compare(write_stage(rest, "other-pairs"), "other-links")
+    component = groups if others.isEmpty() else connected_components(links.unionByName(others))
     found = classes.select(*same, "id").join(component, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
     return sets.select("doc_id", *same).join(found, same, "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
