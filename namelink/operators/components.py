@@ -11,21 +11,19 @@ from namelink.session import write_stage
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(id, component)`` of every node of ``edges (a, b)``; a component is named by its smallest id.
 
-    Alternates two steps until nothing changes: every node ties its larger
-    neighbours to the smallest node it knows, then ties itself and its smaller
-    neighbours to it.  A chain shrinks by a constant factor each time, so the
-    number of rounds grows with the logarithm of its length.  Only minima are
-    gathered per node, and each round's edges are written to the shared folder.
-    So are the minima before they are joined, which lets Spark split a node with
-    many neighbours.
+    Alternates two steps until every component is a star around its smallest id:
+    every node ties its larger neighbours to the smallest node it knows, then
+    ties itself and its smaller neighbours to it.  A chain shrinks by a constant
+    factor each time, so the number of rounds grows with the logarithm of its
+    length.  Only minima are gathered per node.  They are written before they are
+    joined, which lets Spark split a node with many neighbours.
     """
-    edges = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).where("high > low").distinct()
-    edges, before = write_stage(edges, "edges"), None
+    edges = write_stage(edges.select(
+        F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).where("high > low").distinct(), "edges")
     while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-        if state == before:
+        ties = write_stage(edges.groupBy("high").agg(F.min("low").alias("least"), F.max("low").alias("most")), "ties")
+        if ties.where("least < most").isEmpty() and ties.join(ties.select(F.col("least").alias("high")), "high", "left_semi").isEmpty():
             break
-        before = state
         both = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
         smallest = write_stage(both.groupBy("high").agg(F.min("low").alias("least")), "smallest-neighbours")
         large = write_stage(both.join(smallest, "high").where("low > high").select(
@@ -36,5 +34,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
             small.select("high", F.col("least").alias("low"))
             .unionByName(small.where("low > least").select(F.col("low").alias("high"), F.col("least").alias("low")))
             .distinct(), "edges")
-    stars = edges.select(F.col("high").alias("id"), F.col("low").alias("component"))
-    return stars.unionByName(edges.select(F.col("low").alias("id"), F.col("low").alias("component")).distinct())
+    stars = ties.select(F.col("high").alias("id"), F.col("least").alias("component"))
+    return stars.unionByName(stars.select(F.col("component").alias("id"), "component").distinct())
