@@ -1,7 +1,7 @@
 """Curated alias rules: rewrite a source name into the name it should be matched as.
 
 Exact rules are looked up with an equi-join on the name.  Pattern rules are a
-small curated list; they are brought to the driver (after a size check) and
+small curated list; they are brought to the driver and
 become one ``CASE WHEN name RLIKE ..`` expression, so applying them needs no
 join at all and runs inside generated code.
 """
