@@ -96,12 +96,15 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     found = secret_scan.find_secrets(read_table(spark, folder, "documents", ["doc_id", "text"]))
     common = [rule.kind for rule in secret_scan.COMMON_RULES]
 
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
     def places(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     return found.select(
-        "doc_id", *[F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in common],
-        F.sha2(places(F.filter("spans", lambda s: s["kind"].isin(common))), 256).alias("base_sha256"),
+        "doc_id", *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in common],
+        F.sha2(places(of_kinds(*common)), 256).alias("base_sha256"),
         places(F.col("spans")).alias("spans"),
     )
 

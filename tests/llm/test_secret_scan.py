@@ -1,10 +1,12 @@
 """Secrets against plain regular expressions; all keys and tokens here are made up for the tests."""
 
+import hashlib
 import random
 
 import pyarrow as pa
 import pytest
 
+from namelink.llm.jobs import document_secrets
 from namelink.llm.secret_scan import COMMON_RULES, FORMAT_RULES, Rule, SecretFinder, find_secrets, trigram_query
 
 RULES = (*COMMON_RULES, *FORMAT_RULES)
@@ -51,3 +53,14 @@ def test_every_row_is_searched(spark):
     found = sorted((r.doc_id or 0, [tuple(s) for s in r.spans]) for r in find_secrets(docs).collect())
     assert found == [(0, []), (0, [("access", 0, 20)]), (1, []), (2, [("assign", 2, 17)]), (2, [("assign", 2, 17)]), (3, [])]
     assert find_secrets(docs.limit(0)).count() == 0
+
+
+def test_job_counts_and_digests_the_common_kinds(spark, medium):
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{medium}/documents.parquet").collect()}
+    found = document_secrets(spark, medium).collect()
+    assert len(found) == len(texts) and any(r.n_assign for r in found)
+    for r in found:
+        spans = plain_search(texts[r.doc_id], COMMON_RULES)
+        assert [r.n_assign, r.n_access, r.n_hex] == [sum(n == k for _, n, _ in spans) for k in range(3)]
+        digest = ",".join(f"{COMMON_RULES[n].kind}:{a}:{b}" for a, n, b in spans)
+        assert r.base_sha256 == hashlib.sha256(digest.encode()).hexdigest()
