@@ -217,7 +217,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
             f"gap * {100 + percent} <= {100 - percent} * (a_n + b_n)").groupBy("a", "b").agg(F.min("gap").alias("gap"))
 
     def compare(pairs: DataFrame, name: str) -> DataFrame:
-        return write_stage(_compare_texts(docs, pairs, size, percent, ranks, bounds), name)
+        return pairs if pairs.isEmpty() else write_stage(_compare_texts(docs, pairs, size, percent, ranks, bounds), name)
 
     led = side("a", shared.select("gram", "id", "n", "place")).join(
         side("b", leaders.select("gram", "lead.*")), "gram").where(f"a_id <> b_id and {possible}")
@@ -240,11 +240,15 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         members = members.join(groups.toDF(x, f"{x}_group"), x, "left").withColumn(f"{x}_group", F.coalesce(f"{x}_group", x))
     members = write_stage(members, "group-ngrams")
     split = write_stage(members.where("id_group <> lead_group").select("gram").distinct(), "split-ngrams")
-    members = members.join(split, "gram", "left_semi").drop("lead", "lead_group")
-    across = side("a", members).join(side("b", members), "gram").where(f"a_id < b_id and a_id_group <> b_id_group and {possible}")
-    rest = close(across).select("a", "b").join(led, ["a", "b"], "left_anti").join(led.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti")
-    others = compare(write_stage(rest, "other-pairs"), "other-links")
-    component = groups if others.isEmpty() else connected_components(links.unionByName(others))
+    component = groups
+    if not split.isEmpty():
+        members = members.join(split, "gram", "left_semi").drop("lead", "lead_group")
+        across = side("a", members).join(side("b", members), "gram").where(f"a_id < b_id and a_id_group <> b_id_group and {possible}")
+        rest = close(across).select("a", "b").join(led, ["a", "b"], "left_anti").join(
+            led.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti")
+        others = compare(write_stage(rest, "other-pairs"), "other-links")
+        if not others.isEmpty():
+            component = connected_components(links.unionByName(others))
     found = classes.select(*same, "id").join(component, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
     return sets.select("doc_id", *same).join(found, same, "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
