@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namelink.functions import cleaning as C
+from namelink.operators.audit import audit_workbooks
 from namelink.operators.carriers import utc_day
 from namelink.operators.registry import filter_type_contains
 from namelink.operators.two_pass import publishable, two_pass_mapping
@@ -13,7 +14,7 @@ from namelink.plans.context import DEFAULT_RUN_DATE, MatchContext
 from namelink.session import output_root, work_dir, write_stage
 from namelink.sources import pages as PG
 from namelink.sources import workbooks as WB
-from namelink.sources.sinks import publish, publish_date, write_table
+from namelink.sources.sinks import publish_date, write_table
 from namelink.sources.tables import read_table
 
 
@@ -174,12 +175,17 @@ def refresh(spark: SparkSession, workbooks: DataFrame, root: str, run_date: str)
 
     Returns the snapshot partition read back.
     """
+    return refresh_decoded(spark, workbooks, root, run_date)[1]
+
+
+def refresh_decoded(spark: SparkSession, workbooks: DataFrame, root: str, run_date: str) -> tuple[Decoded, DataFrame]:
+    """As :func:`refresh`, with the decoded workbooks that the snapshot was made from."""
     archive_payloads(workbooks, f"{root}/workbook_archive", run_date)
     decoded = Decoded(spark, workbooks, f"{root}/decoded_workbooks/run_date={run_date}")
     write_table(decoded.unreadable.withColumn("run_date", F.to_date(F.lit(run_date))),
                 f"{root}/unreadable_workbooks/run_date={run_date}")
     snap = publish_date(build_snapshot(decoded, run_date), f"{root}/registry_snapshot", "snapshot_date", run_date)
-    return snap.select("file_id", "row_idx", *C.REGISTRY_COLUMNS, "update_dt", "snapshot_date")
+    return decoded, snap.select("file_id", "row_idx", *C.REGISTRY_COLUMNS, "update_dt", "snapshot_date")
 
 
 def refresh_registry(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
@@ -187,14 +193,37 @@ def refresh_registry(spark: SparkSession, folder: str, run_date: str = DEFAULT_R
     return refresh(spark, _workbooks(spark, folder), output_root(spark), run_date)
 
 
+def publish_daily_mapping(ctx: MatchContext, snapshot: DataFrame, root: str) -> DataFrame:
+    """Publish the two-pass mapping against a snapshot; returns it with the registry row behind every name."""
+    mapping = write_stage(two_pass_mapping(ctx.names, filter_type_contains(snapshot), ctx.aliases, ctx.stopwords, ctx.run_date),
+                          "daily-mapping")
+    write_table(publishable(mapping), f"{root}/mapping")
+    return mapping
+
+
 def daily_mapping_run(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Refresh the registry from the workbooks, then publish the two-pass mapping against it."""
     root = output_root(spark)
     snapshot = refresh(spark, _workbooks(spark, folder), root, run_date)
+    return publishable(publish_daily_mapping(MatchContext(spark, folder, run_date=run_date), snapshot, root))
+
+
+def audit_daily_run(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Do the daily run and keep, for each workbook, what was read from it and how many names it links.
+
+    A workbook that suddenly gives few rows or links few names stands out
+    against its earlier run dates, whose audit rows stay.
+    """
+    root = output_root(spark)
+    workbooks = _workbooks(spark, folder)
+    decoded, snapshot = refresh_decoded(spark, workbooks, root, run_date)
     ctx = MatchContext(spark, folder, run_date=run_date)
-    mapping = two_pass_mapping(ctx.names, filter_type_contains(snapshot), ctx.aliases, ctx.stopwords,
-                               run_date)
-    return publish(publishable(mapping), f"{root}/mapping")
+    mapping = publish_daily_mapping(ctx, snapshot, root)
+    files = workbooks.select("file_id", WB.archive_name(F.col("url"), F.col("content"), run_date).alias("archive_name")).join(
+        decoded.as_of, "file_id", "left").join(decoded.unreadable, "file_id", "left").select(
+        "file_id", "archive_name", "as_of_date", F.coalesce("reason", F.lit("ok")).alias("status"))
+    report = audit_workbooks(files, snapshot, mapping, write_stage(ctx.name_counts, "name-counts"))
+    return publish_date(report.select(F.to_date(F.lit(run_date)).alias("run_date"), "*"), f"{root}/daily_audit", "run_date", run_date)
 
 
 # Reference SQL (DuckDB, input tables registered as views) stating what each job returns.

@@ -91,15 +91,55 @@ def test_classifier_beats_tuned_threshold(spark, medium):
              for r in AJ.learned_match_classifier(spark, medium).collect()}
     ctx = MatchContext(spark, medium)
     from namelink.operators import learning as LR
-    d = AJ._decisions(ctx).where((F.col("decision_id") % 5) == 0)
-    assert set(preds) == {r[0] for r in d.select("decision_id").collect()}
-    held = d.where("source_key IS NOT NULL AND registry_key IS NOT NULL").select(
-        "decision_id", "accepted", LR.unblocked_score(F.col("source_key"), F.col("registry_key")).alias("score"))
-    rows = held.collect()
-    best = max(sum((r["score"] >= t / 100) == r["accepted"] for r in rows) for t in range(101)) / len(rows)
-    acc = sum(preds[r["decision_id"]][1] == r["accepted"] for r in rows) / len(rows)
+    d = AJ._decisions(ctx)
+    scored = d.where("source_key IS NOT NULL AND registry_key IS NOT NULL").select(
+        "decision_id", "accepted", LR.unblocked_score(F.col("source_key"), F.col("registry_key")).alias("score")).collect()
+    held = [r for r in scored if r["decision_id"] % 5 == 0]
+    assert set(preds) == {r[0] for r in d.where("decision_id % 5 = 0").select("decision_id").collect()}
+
+    def agreement(rows, t):
+        return sum((r["score"] >= t / 100) == r["accepted"] for r in rows)
+
+    tuned = max(range(101), key=lambda t: agreement([r for r in scored if r["decision_id"] % 5], t))
+    acc = sum(preds[r["decision_id"]][1] == r["accepted"] for r in held) / len(held)
     assert all(0.0 <= p <= 1.0 for p, _ in preds.values())
-    assert acc >= best - 0.01, (acc, best)
+    assert acc >= agreement(held, tuned) / len(held) - 0.01
+
+
+def test_classifier_learns_signal_cut_and_probabilities(spark):
+    import math
+    import random
+
+    from namelink.operators import learning as LR
+
+    draw = random.Random(3)
+    # Decisions made up for this test: "good" decides by a known curve, "noise" tells nothing.
+    rows = []
+    for i in range(20_000):
+        good = draw.random()
+        rows.append((i, draw.random(), good, draw.random() < 1 / (1 + math.exp(-8 * (good - 0.6)))))
+    table = spark.createDataFrame(rows, "decision_id long, noise double, good double, accepted boolean")
+    model = LR.train_threshold(table, ("noise", "good"))
+    assert model.feature == "good"
+    assert abs(model.threshold - 0.6) < 0.05 and abs(model.steepness - 8) < 1
+    scored = LR.predict_with(model, table)
+    share = scored.groupBy(F.floor(F.col("good") * 5)).agg(F.avg("p_accept"), F.avg(F.col("accepted").cast("int"))).collect()
+    assert all(abs(r[1] - r[2]) < 0.06 for r in share)
+
+
+def test_classifier_without_doubt_or_decisions(spark):
+    from namelink.operators import learning as LR
+
+    schema = "decision_id long, s double, accepted boolean"
+    clear = spark.createDataFrame([(i, i / 10, i >= 6) for i in range(10)] + [(10, None, False)], schema)
+    model = LR.train_threshold(clear, ("s",))
+    assert 0.5 < model.threshold <= 0.6 and 0 < model.steepness < 1000
+    assert [r["predicted"] for r in LR.predict_with(model, clear).orderBy("decision_id").collect()] == [False] * 6 + [True] * 4 + [False]
+    none = LR.train_threshold(clear.limit(0), ("s",))
+    assert (none.feature, none.threshold) == ("s", 0.5)
+    for label in (True, False):
+        model = LR.train_threshold(clear.where("s IS NOT NULL").withColumn("accepted", F.lit(label)), ("s",))
+        assert {r["predicted"] for r in LR.predict_with(model, clear.where("s IS NOT NULL")).collect()} == {label}
 
 
 def test_review_queue_scores(spark, medium):

@@ -192,3 +192,37 @@ def test_rerun_of_a_date_replaces_only_that_date(spark, tmp_path):
     assert IJ.archive_payloads(some, path, "2026-01-05").count() == 2
     assert IJ.archive_payloads(some.where("file_id < 0"), path, "2026-01-05").count() == 0
     assert [str(r[0]) for r in spark.read.parquet(path).select("run_date").collect()] == ["2026-01-04"] * 2
+
+
+def test_audit_counts_what_each_workbook_links(spark, small):
+    from collections import Counter
+
+    from namelink.session import output_root
+
+    audit = {r["file_id"]: r for r in IJ.audit_daily_run(spark, small).collect()}
+    root = output_root(spark)
+    bad = {r["file_id"]: r["reason"] for r in IJ.unreadable_workbooks(spark, small).collect()}
+    assert {i: r["status"] for i, r in audit.items() if r["status"] != "ok"} == bad
+    snapshot = spark.read.parquet(f"{root}/registry_snapshot").where("snapshot_date = '2026-01-05'").collect()
+    assert {i: r["n_rows"] for i, r in audit.items() if r["n_rows"]} == Counter(r["file_id"] for r in snapshot)
+    assert {i: r["n_companies"] for i, r in audit.items() if r["n_companies"]} == Counter(
+        r["file_id"] for r in snapshot if "property & casualty" in (r["company_type"] or "").lower())
+    assert len(audit) == spark.read.parquet(f"{small}/workbooks.parquet").count()
+
+    published = {r["source_name"] for r in spark.read.parquet(f"{root}/mapping").collect()}
+    records = {r["record_id"]: r["carrier_name"] for r in spark.read.parquet(f"{small}/carrier_records.parquet").collect()}
+    names = {n for n in records.values() if n is not None}
+    assert published and sum(r["n_names"] for r in audit.values()) == len(published)
+    assert sum(r["n_records"] for r in audit.values()) == sum(n in published for n in records.values())
+    assert all(r["names_share"] == r["n_names"] / len(names) for r in audit.values())
+
+
+def test_audit_of_files_without_rows(spark):
+    from namelink.operators.audit import audit_workbooks
+
+    snapshot = spark.createDataFrame([(1, "Property & Casualty"), (1, None)], "file_id long, company_type string")
+    files = spark.createDataFrame([(1,), (2,)], "file_id long")
+    mapping = spark.createDataFrame([("a", 1)], "source_name string, file_id long")
+    names = spark.createDataFrame([("a", 3), ("b", 1)], "source_name string, n_records long")
+    assert sorted(map(tuple, audit_workbooks(files, snapshot, mapping, names).collect())) == [(1, 2, 1, 1, 3, 0.5), (2, 0, 0, 0, 0, 0.0)]
+    assert [r["names_share"] for r in audit_workbooks(files, snapshot, mapping, names.limit(0)).collect()] == [None, None]
