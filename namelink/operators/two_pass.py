@@ -17,12 +17,15 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
+from namelink.functions.cleaning import conform_schema
 from namelink.functions.text import normalize_name
 from namelink.operators.aliases import alias_targets, matches_any_pattern, pattern_rules
 
 CONTACT = ("address", "city", "state", "zip", "phone")
-MAPPING_COLUMNS = ("source_name", "registry_name", *CONTACT, "update_dt")
+MAPPING_SCHEMA = StructType([StructField(c, StringType()) for c in ("source_name", "registry_name", *CONTACT)]
+                            + [StructField("update_dt", DateType())])
 
 
 def _earliest_by(registry: DataFrame, key: F.Column, key_name: str) -> DataFrame:
@@ -87,5 +90,5 @@ def two_pass_mapping(names: DataFrame, registry: DataFrame, aliases: DataFrame,
 
 
 def publishable(mapping: DataFrame) -> DataFrame:
-    """The mapping in its published column order."""
-    return mapping.select(*MAPPING_COLUMNS)
+    """The mapping with the columns and types of the published table."""
+    return conform_schema(mapping, MAPPING_SCHEMA)

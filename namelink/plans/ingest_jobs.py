@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from namelink.functions import cleaning as C
 from namelink.operators.audit import audit_workbooks
@@ -17,6 +18,9 @@ from namelink.sources import workbooks as WB
 from namelink.sources.sinks import publish_date, write_table
 from namelink.sources.tables import read_table
 
+SNAPSHOT_SCHEMA = StructType([StructField("file_id", LongType()), StructField("row_idx", LongType()),
+                              *[StructField(c, StringType()) for c in C.REGISTRY_COLUMNS], StructField("update_dt", DateType())])
+
 
 def _pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "listing_pages", ["page_id", "url", "html"])
@@ -136,7 +140,7 @@ def snapshot_rows(decoded: Decoded) -> DataFrame:
     sheet_nulls = {c: C.nullify_tokens(F.col(c), C.SHEET_MISSING_TOKENS) for c in C.REGISTRY_COLUMNS}
     recs = C.clean_registry_columns(recs.withColumns(sheet_nulls))
     dated = recs.join(decoded.as_of, "file_id", "left")
-    return dated.select("file_id", "row_idx", *C.REGISTRY_COLUMNS, F.col("as_of_date").alias("update_dt"))
+    return C.conform_schema(dated, SNAPSHOT_SCHEMA, {"as_of_date": "update_dt"})
 
 
 def build_snapshot(decoded: Decoded, run_date: str) -> DataFrame:
