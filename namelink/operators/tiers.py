@@ -7,8 +7,8 @@ tier only takes source names that found no pair in an earlier tier.
 Every join here is an equi-join, so the planner never falls back to a
 nested loop or cartesian product:
 
-* the prefix tier expands each key into its prefixes and joins them to whole
-  keys of the other side (work grows with total key length plus output);
+* the prefix tier expands each key into hashes of its prefixes and joins them to
+  whole keys of the other side (work grows with total key length plus output);
 * the fuzzy tier's candidate blocks are ``(first character, length bucket)``
   where a bucket is ``floor(length / 11)`` and each registry key is copied to
   its own and both neighbouring buckets, so two keys whose lengths differ by
@@ -17,7 +17,8 @@ nested loop or cartesian product:
   joining on ``(token, first character)`` instead of listing whole blocks.
 
 There is one plan for every size: Spark broadcasts a side whose known size is
-small, and splits partitions that a hot key fills (adaptive skew joins).
+small, but never expanded keys, whose size it can't know, and splits partitions
+that a hot key fills (adaptive skew joins).
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from namelink.functions.text import ACCEPT_THRESHOLD, first_char, pair_features, split_tokens
+from namelink.operators.joins import join_expanded
 from namelink.session import write_stage
 
 PAIR_COLUMNS = ("source_name", "registry_name", "score", "method")
@@ -56,30 +58,33 @@ def match_normalized(source: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def _prefixes(df: DataFrame, key_col: str, proper: bool) -> DataFrame:
-    """One row per prefix of ``key_col`` (all lengths, or all but the full key)."""
-    upper = F.length(key_col) - (1 if proper else 0)
-    expanded = df.where(upper >= 1).withColumn(
-        "_prefix",
-        F.explode(F.transform(F.sequence(F.lit(1), upper), lambda i: F.substring(F.col(key_col), F.lit(1), i))),
-    )
-    return expanded
+def _prefix_keys(longer: DataFrame, long_key: str, shorter: DataFrame, short_key: str) -> DataFrame:
+    """``(long_key, short_key)`` where the second key starts the first or equals it.
+
+    A long key has many prefixes, so only hashes of them and of the key are
+    moved, and what meets is compared as text.
+    """
+    keys = longer.select(long_key, F.xxhash64(long_key).alias("_id")).where(F.length(long_key) >= 1).distinct()
+    prefixes = keys.select("_id", F.explode(F.transform(
+        F.sequence(F.lit(1), F.length(long_key)), lambda i: F.xxhash64(F.left(F.col(long_key), i)))).alias("_prefix"))
+    whole = shorter.select(short_key, F.xxhash64(short_key).alias("_prefix")).distinct()
+    met = join_expanded(prefixes, whole, "_prefix").select("_id", short_key)
+    return join_expanded(met, keys, "_id").where(F.startswith(long_key, short_key)).select(long_key, short_key)
 
 
 def match_prefix(source: DataFrame, registry: DataFrame) -> DataFrame:
     """Pairs where one key is a literal character prefix of the other; score 0.85, ``STARTS_WITH``.
 
-    Registry keys that are a prefix of the source key (any length, the full
-    key included) and source keys that are a proper prefix of the registry
-    key are found by two equi-joins; their union has no duplicates.
+    Registry keys that start a source key and source keys that start a registry
+    key are found by equi-joins of the distinct keys, which then get their names.
     """
     s = source.where(F.col("source_key").isNotNull())
     r = registry.where(F.col("registry_key").isNotNull())
-    reg_in_src = _prefixes(s, "source_key", proper=False).join(r, F.col("_prefix") == F.col("registry_key"))
-    src_in_reg = _prefixes(r, "registry_key", proper=True).join(s, F.col("_prefix") == F.col("source_key"))
-    cols = ["source_name", "registry_name", "source_key", "registry_key"]
-    pairs = reg_in_src.select(*cols).unionByName(src_in_reg.select(*cols))
-    return pairs.withColumn("score", F.lit(0.85)).withColumn("method", F.lit("STARTS_WITH"))
+    keys = _prefix_keys(s, "source_key", r, "registry_key").unionByName(
+        _prefix_keys(r, "registry_key", s, "source_key")).distinct()
+    return keys.join(s, "source_key").join(r, "registry_key").select(
+        "source_name", "registry_name", "source_key", "registry_key",
+        F.lit(0.85).alias("score"), F.lit("STARTS_WITH").alias("method"))
 
 
 def unmatched(source: DataFrame, *tiers: DataFrame) -> DataFrame:

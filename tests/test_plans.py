@@ -1,8 +1,12 @@
 """Plan shape of the jobs: no cartesian products, nested-loop joins or row-at-a-time Python."""
 
+import re
+
 import pytest
 
+from namelink.operators import tiers
 from namelink.plans import analysis_jobs, mapping_jobs, tier_jobs
+from namelink.session import write_stage
 
 JOBS = [
     tier_jobs.block_candidates, tier_jobs.score_candidates, tier_jobs.best_match, tier_jobs.tiered_mapping,
@@ -22,3 +26,31 @@ def test_plan_has_only_equi_joins_and_jvm_expressions(spark, small, job):
 def test_scans_read_only_needed_columns(spark, small):
     plan = mapping_jobs.link_records(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<record_id:bigint,carrier_name:string>" in plan
+
+
+def expanded_broadcasts(df):
+    """Lines of the plan that expand rows for a broadcast, with no shuffle between that would tell their size."""
+    found, broadcast = [], None
+    for line in df._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = re.search("[A-Za-z]", line)
+        if not depth:
+            continue
+        if broadcast is not None and (depth.start() <= broadcast or " Exchange" in line):
+            broadcast = None
+        if broadcast is None and "BroadcastExchange" in line:
+            broadcast = depth.start()
+        elif broadcast is not None and "Generate" in line:
+            found.append(line)
+    return found
+
+
+@pytest.mark.parametrize("pair_up", [
+    tiers.match_prefix,
+], ids=lambda f: f.__name__)
+def test_expanded_keys_are_not_broadcast(spark, pair_up):
+    """However small their table is, expanded keys may be many times larger, and a broadcast passes through the driver."""
+    source = write_stage(spark.createDataFrame([("Acorn Motor", "ACORN MOTOR")], "source_name string, source_key string"), "names")
+    registry = write_stage(spark.createDataFrame([("Acorn Motors", "ACORN MOTORS")], "registry_name string, registry_key string"), "names")
+    pairs = pair_up(source, registry)
+    assert expanded_broadcasts(pairs) == []
+    assert pairs.count() == 1
