@@ -45,7 +45,7 @@ def expanded_broadcasts(df):
 
 
 @pytest.mark.parametrize("pair_up", [
-    tiers.match_prefix, tiers.block_candidates,
+    tiers.match_prefix, tiers.block_candidates, tiers.token_candidates,
 ], ids=lambda f: f.__name__)
 def test_expanded_keys_are_not_broadcast(spark, pair_up):
     """However small their table is, expanded keys may be many times larger, and a broadcast passes through the driver."""
