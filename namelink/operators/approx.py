@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from namelink.functions.text import split_tokens
 from namelink.operators.carriers import utc_day
+from namelink.operators.joins import join_expanded
 
 DECILES = tuple(round(0.1 * i, 1) for i in range(1, 10))
 
@@ -85,7 +86,7 @@ def similar_token_sets(source: DataFrame, registry: DataFrame, min_jaccard: floa
         F.count("*").alias("n"))
     s = _rare_tokens(source, "source_name", "source_key", counts, min_jaccard)
     r = _rare_tokens(registry, "registry_name", "registry_key", counts, min_jaccard)
-    met = s.join(r, "token").where(
+    met = join_expanded(s, r, "token").where(
         F.col("token") == F.array_min(F.array_intersect("source_name_rare", "registry_name_rare")))
     scored = met.withColumn("jaccard", exact_jaccard(F.col("source_key"), F.col("registry_key")))
     return scored.where(F.col("jaccard") >= F.lit(min_jaccard)).select("source_name", "registry_name", "jaccard")

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from namelink.operators import tiers
+from namelink.operators import approx, tiers
 from namelink.plans import analysis_jobs, mapping_jobs, tier_jobs
 from namelink.session import write_stage
 
@@ -45,7 +45,7 @@ def expanded_broadcasts(df):
 
 
 @pytest.mark.parametrize("pair_up", [
-    tiers.match_prefix, tiers.block_candidates, tiers.token_candidates,
+    tiers.match_prefix, tiers.block_candidates, tiers.token_candidates, approx.similar_token_sets,
 ], ids=lambda f: f.__name__)
 def test_expanded_keys_are_not_broadcast(spark, pair_up):
     """However small their table is, expanded keys may be many times larger, and a broadcast passes through the driver."""
@@ -53,4 +53,4 @@ def test_expanded_keys_are_not_broadcast(spark, pair_up):
     registry = write_stage(spark.createDataFrame([("Acorn Motors", "ACORN MOTORS")], "registry_name string, registry_key string"), "names")
     pairs = pair_up(source, registry)
     assert expanded_broadcasts(pairs) == []
-    assert pairs.count() == 1
+    assert pairs.count() == 1 - (pair_up is approx.similar_token_sets)
