@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namelink.functions.text import normalize_name, usable_stopwords
+from namelink.operators.joins import join_expanded
 from namelink.session import write_stage
 
 
@@ -24,7 +25,7 @@ def typing_errors(source: DataFrame, registry: DataFrame) -> DataFrame:
             F.concat(F.left(key, i - 1), F.substring(F.col(key), i + 1, F.length(key)))))
         return keys.select(key).where(F.col(key).isNotNull()).distinct().select(key, F.explode(F.array_distinct(forms)).alias("form"))
 
-    met = shortened(source, "source_key").join(shortened(registry, "registry_key"), "form").select("source_key", "registry_key").distinct()
+    met = join_expanded(shortened(source, "source_key"), shortened(registry, "registry_key"), "form").select("source_key", "registry_key").distinct()
     met = met.withColumn("distance", F.levenshtein("source_key", "registry_key"))
     swapped = F.exists(F.sequence(F.lit(1), F.length("source_key")), lambda i: F.concat(
         F.left("source_key", i - 1), F.substring(F.col("source_key"), i + 1, F.lit(1)), F.substring(F.col("source_key"), i, F.lit(1)),

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from namelink.operators import approx, tiers
+from namelink.operators import approx, suggestions, tiers
 from namelink.plans import analysis_jobs, mapping_jobs, tier_jobs
 from namelink.session import write_stage
 
@@ -45,7 +45,7 @@ def expanded_broadcasts(df):
 
 
 @pytest.mark.parametrize("pair_up", [
-    tiers.match_prefix, tiers.block_candidates, tiers.token_candidates, approx.similar_token_sets,
+    tiers.match_prefix, tiers.block_candidates, tiers.token_candidates, approx.similar_token_sets, suggestions.typing_errors,
 ], ids=lambda f: f.__name__)
 def test_expanded_keys_are_not_broadcast(spark, pair_up):
     """However small their table is, expanded keys may be many times larger, and a broadcast passes through the driver."""
