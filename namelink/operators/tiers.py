@@ -30,6 +30,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from namelink.functions.text import ACCEPT_THRESHOLD, first_char, pair_features, split_tokens
+from namelink.operators.approx import similar_keys
+from namelink.operators.clusters import min_jaccard_for
 from namelink.operators.joins import join_expanded
 from namelink.session import write_stage
 
@@ -197,6 +199,22 @@ class TierResult:
             return score_candidates(self.candidates, self._cfg)
         return score_candidates(token_candidates(self.after_prefix, self._registry, self._cfg), self._cfg)
 
+    def fuzzy_from(self, threshold: float) -> DataFrame:
+        """The fuzzy pairs that score at least ``threshold``; those with too different tokens to reach it are never listed."""
+        least = min_jaccard_for(threshold)
+        if least <= 0:
+            return self.fuzzy.where(F.col("score") >= F.lit(threshold))
+        near = similar_keys(self.after_prefix, self._registry, least).where(
+            (first_char("source_key") == first_char("registry_key"))
+            & (F.abs(F.length("source_key") - F.length("registry_key")) <= self._cfg.length_window))
+        return score_candidates(near, self._cfg).where(F.col("score") >= F.lit(threshold))
+
+    def pairs_from(self, threshold: float) -> DataFrame:
+        """The pairs of all tiers that score at least ``threshold``."""
+        cols = list(PAIR_COLUMNS)
+        sure = self.exact.select(*cols).unionByName(self.prefix.select(*cols)).where(F.col("score") >= F.lit(threshold))
+        return sure.unionByName(self.fuzzy_from(threshold).select(*cols))
+
     def all_pairs(self) -> DataFrame:
         cols = list(PAIR_COLUMNS)
         return (

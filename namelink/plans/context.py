@@ -119,7 +119,9 @@ class MatchContext:
 
     @cached_property
     def accepted(self) -> DataFrame:
-        return T.accept_threshold(self.best, self.cfg.threshold)
+        """The best matches that reach the threshold, which need only the pairs that reach it."""
+        pairs = self.tiers.pairs_from(self.cfg.threshold)
+        return self.materialize(T.accept_threshold(T.best_match(pairs), self.cfg.threshold), "accepted-matches")
 
     @cached_property
     def overridden(self) -> DataFrame:

@@ -172,3 +172,15 @@ def test_token_candidates_equal_sharing_block_pairs(spark):
     want = sorted((f"s{a}", f"r{b}") for a in src for b in reg
                   if a[0] == b[0] and abs(len(a) - len(b)) <= 10 and set(a.split()) & set(b.split()))
     assert got == want
+
+
+def test_pairs_from_a_threshold_equal_filtered_pairs(spark):
+    rng = random.Random(5)
+    words = ["ALDER", "ASH", "APPLE", "BIRCH", "HOME", "UNION", "VALLEY"]
+    names = [" ".join(rng.sample(words, rng.randint(1, 5))) for _ in range(150)] + [" ".join(f"A{i}" for i in range(n)) for n in (15, 17, 20)]
+    source = spark.createDataFrame([(f"s{i}", k) for i, k in enumerate(names[::2])] + [("none", None)], "source_name string, source_key string")
+    registry = spark.createDataFrame([(f"r{i}", k) for i, k in enumerate(names[1::2])], "registry_name string, registry_key string")
+    tiers = T.run_tiers(source, registry)
+    for threshold in (0.2, 0.5, 0.78):
+        got = sorted(map(tuple, tiers.pairs_from(threshold).collect()))
+        assert got == sorted(map(tuple, tiers.all_pairs().where(F.col("score") >= threshold).collect())) and got
