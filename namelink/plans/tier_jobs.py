@@ -118,9 +118,7 @@ def tiered_review_queue(spark: SparkSession, folder: str) -> DataFrame:
 def unmatched_names(spark: SparkSession, folder: str) -> DataFrame:
     """Names that no tier and no override paired with anything."""
     ctx = MatchContext(spark, folder)
-    rest = ctx.source_keyed.join(ctx.best.select("source_name"), "source_name", "left_anti").join(
-        ctx.overridden.select("source_name"), "source_name", "left_anti"
-    )
+    rest = T.unmatched(ctx.tiers.unpaired(), ctx.overridden)
     return rest.join(ctx.name_counts, "source_name").select(
         "source_name", F.col("source_key").alias("name_key"), F.col("n_records").cast("bigint")
     )

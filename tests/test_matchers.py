@@ -184,3 +184,4 @@ def test_pairs_from_a_threshold_equal_filtered_pairs(spark):
     for threshold in (0.2, 0.5, 0.78):
         got = sorted(map(tuple, tiers.pairs_from(threshold).collect()))
         assert got == sorted(map(tuple, tiers.all_pairs().where(F.col("score") >= threshold).collect())) and got
+    assert sorted(tiers.unpaired().collect()) == sorted(T.unmatched(source, tiers.all_pairs()).collect())
