@@ -38,6 +38,7 @@ from namelink.session import write_stage
 PAIR_COLUMNS = ("source_name", "registry_name", "score", "method")
 LENGTH_WINDOW = 10
 PAIR_CAP = 100_000
+HIGH_SCORE = 0.6
 
 
 @dataclass(frozen=True)
@@ -234,6 +235,11 @@ class TierResult:
             return unmatched(self.after_prefix, self.fuzzy)
         return without_candidates(self.after_prefix, self._registry, self._cfg)
 
+    def highest_fuzzy(self, k: int) -> DataFrame:
+        """Fuzzy pairs among which are the ``k`` best; all of them unless ``k`` pairs score at least ``HIGH_SCORE``."""
+        high = write_stage(self.fuzzy_from(HIGH_SCORE), "high-scores")
+        return high if high.count() >= k else self.fuzzy
+
     def all_pairs(self) -> DataFrame:
         cols = list(PAIR_COLUMNS)
         return (

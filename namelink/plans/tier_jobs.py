@@ -56,7 +56,7 @@ def best_match(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_scored_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The 100,000 highest-scoring fuzzy pairs, ranked."""
-    return T.top_scored_pairs(MatchContext(spark, folder).tiers.fuzzy)
+    return T.top_scored_pairs(MatchContext(spark, folder).tiers.highest_fuzzy(T.PAIR_CAP))
 
 
 def accept_threshold(spark: SparkSession, folder: str) -> DataFrame:

@@ -185,3 +185,5 @@ def test_pairs_from_a_threshold_equal_filtered_pairs(spark):
         got = sorted(map(tuple, tiers.pairs_from(threshold).collect()))
         assert got == sorted(map(tuple, tiers.all_pairs().where(F.col("score") >= threshold).collect())) and got
     assert sorted(tiers.unpaired().collect()) == sorted(T.unmatched(source, tiers.all_pairs()).collect())
+    best = [tuple(r) for r in T.top_scored_pairs(tiers.highest_fuzzy(5), 5).collect()]
+    assert best == [tuple(r) for r in T.top_scored_pairs(tiers.fuzzy, 5).collect()] and len(best) == 5
