@@ -11,7 +11,7 @@ from namelink.operators.curation import OVERRIDE_COLUMNS, confirmed_overrides
 from namelink.operators.registry import registry_names
 from namelink.plans import duck_sql
 from namelink.plans.context import MatchContext
-from namelink.session import output_root
+from namelink.session import output_root, write_stage
 from namelink.sources.sinks import publish, write_table
 
 _PAIR = list(T.PAIR_COLUMNS)
@@ -30,8 +30,12 @@ def match_prefix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def limit_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """The prefix tier capped at 100,000 pairs in name order."""
-    return T.limit_pairs(match_prefix(spark, folder))
+    """The prefix tier capped at 100,000 pairs in name order.
+
+    They are cut on the executors and written, so that collecting the result
+    doesn't bring every task's first 100,000 pairs to the driver.
+    """
+    return write_stage(T.limit_pairs(match_prefix(spark, folder)), "first-pairs", "none")
 
 
 def block_candidates(spark: SparkSession, folder: str) -> DataFrame:

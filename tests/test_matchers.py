@@ -10,6 +10,7 @@ from namelink.operators import registry as RG
 from namelink.operators import tiers as T
 from namelink.operators.curation import prepare_overrides
 from namelink.operators.two_pass import publishable, two_pass_mapping
+from namelink.plans import tier_jobs
 
 STOP = list(STANDARD_STOPWORDS)
 REG_SCHEMA = ("file_id long, row_idx long, company_type string, naic string, company string, address string, "
@@ -187,3 +188,8 @@ def test_pairs_from_a_threshold_equal_filtered_pairs(spark):
     assert sorted(tiers.unpaired().collect()) == sorted(T.unmatched(source, tiers.all_pairs()).collect())
     best = [tuple(r) for r in T.top_scored_pairs(tiers.highest_fuzzy(5), 5).collect()]
     assert best == [tuple(r) for r in T.top_scored_pairs(tiers.fuzzy, 5).collect()] and len(best) == 5
+
+
+def test_capped_pairs_are_cut_before_they_are_collected(spark, small):
+    plan = tier_jobs.limit_pairs(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrdered" not in plan and "Sort" not in plan
