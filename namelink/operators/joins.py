@@ -13,10 +13,10 @@ def salt_of(*cols: Column, salts: int) -> Column:
     return F.pmod(F.xxhash64(*cols), F.lit(salts)).cast("int")
 
 
-def join_expanded(left: DataFrame, right: DataFrame, on: Column | str | list[str]) -> DataFrame:
-    """Inner join of tables with many rows for each row of their source, such as one per token.
+def join_expanded(left: DataFrame, right: DataFrame, on: Column | str | list[str], how: str = "inner") -> DataFrame:
+    """Join of tables with many rows for each row of their source, such as one per token.
 
     Spark takes such a table to be as small as its source and would broadcast it,
     through the driver's memory.  Here both sides are shuffled and sorted.
     """
-    return left.join(right.hint("merge"), on)
+    return left.join(right.hint("merge"), on, how)

@@ -94,7 +94,7 @@ def unmatched(source: DataFrame, *tiers: DataFrame) -> DataFrame:
     """Source rows whose name has no pair in any of ``tiers``."""
     out = source
     for t in tiers:
-        out = out.join(t.select("source_name").distinct(), "source_name", "left_anti")
+        out = join_expanded(out, t.select("source_name").distinct(), "source_name", "left_anti")
     return out
 
 

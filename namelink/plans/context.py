@@ -129,7 +129,7 @@ class MatchContext:
 
     @cached_property
     def final(self) -> DataFrame:
-        return T.final_matches(self.overridden, self.accepted)
+        return self.materialize(T.final_matches(self.overridden, self.accepted), "final-matches")
 
     # -- two-pass matcher -----------------------------------------------
     @cached_property

@@ -190,6 +190,16 @@ def test_pairs_from_a_threshold_equal_filtered_pairs(spark):
     assert best == [tuple(r) for r in T.top_scored_pairs(tiers.fuzzy, 5).collect()] and len(best) == 5
 
 
+def test_matched_names_are_not_broadcast(spark, names):
+    plan = T.unmatched(names, names)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_capped_pairs_are_cut_before_they_are_collected(spark, small):
     plan = tier_jobs.limit_pairs(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrdered" not in plan and "Sort" not in plan
+
+
+def test_final_matches_are_written_once(spark, small):
+    plan = tier_jobs.final_matches(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" in plan and "Join" not in plan
