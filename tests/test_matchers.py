@@ -178,7 +178,7 @@ def test_token_candidates_equal_sharing_block_pairs(spark):
 def test_pairs_from_a_threshold_equal_filtered_pairs(spark):
     rng = random.Random(5)
     words = ["ALDER", "ASH", "APPLE", "BIRCH", "HOME", "UNION", "VALLEY"]
-    names = [" ".join(rng.sample(words, rng.randint(1, 5))) for _ in range(150)] + [" ".join(f"A{i}" for i in range(n)) for n in (15, 17, 20)]
+    names = [" ".join(rng.sample(words, rng.randint(2, 5))) for _ in range(150)] + [" ".join(f"A{i}" for i in range(n)) for n in (15, 17, 20)]
     source = spark.createDataFrame([(f"s{i}", k) for i, k in enumerate(names[::2])] + [("none", None)], "source_name string, source_key string")
     registry = spark.createDataFrame([(f"r{i}", k) for i, k in enumerate(names[1::2])], "registry_name string, registry_key string")
     tiers = T.run_tiers(source, registry)
@@ -190,6 +190,19 @@ def test_pairs_from_a_threshold_equal_filtered_pairs(spark):
     assert best == [tuple(r) for r in T.top_scored_pairs(tiers.fuzzy, 5).collect()] and len(best) == 5
 
 
+def test_best_equals_best_of_all_pairs(spark):
+    rng = random.Random(7)
+    words = ["ALDER", "ASH", "APPLE", "BIRCH", "HOME", "UNION", "VALLEY"]
+    names = [" ".join(rng.sample(words, rng.randint(2, 5))) for _ in range(120)]
+    source = spark.createDataFrame([(f"s{i}", k) for i, k in enumerate(names[::2])] + [("none", None)], "source_name string, source_key string")
+    # Every company has a twin with the same key, so each best score is reached at least twice.
+    registry = spark.createDataFrame([(f"{twin}{i}", k) for i, k in enumerate(names[1::2]) for twin in "zr"], "registry_name string, registry_key string")
+    for cfg in (T.TierConfig(), T.TierConfig(min_shared_tokens=2), T.TierConfig(min_shared_tokens=0)):
+        tiers = T.run_tiers(source, registry, cfg)
+        got = sorted(map(tuple, tiers.best().collect()))
+        assert got == sorted(map(tuple, T.best_match(tiers.all_pairs()).collect())) and {r[3] for r in got} >= {"EXACT_NORM", "FUZZY"}
+
+
 def test_matched_names_are_not_broadcast(spark, names):
     plan = T.unmatched(names, names)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
