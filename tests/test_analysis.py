@@ -168,3 +168,11 @@ def test_similar_token_sets_of_long_keys(spark):
     for least in (0.5, 0.7, 1.0):
         got = sorted((r[0], r[1]) for r in AP.similar_token_sets(source, registry, least).collect())
         assert got == sorted((a, b) for a in keys for b in keys if _jac(a, b) >= least)
+
+
+def test_cluster_candidates_are_near_enough_in_length(spark):
+    from namelink.operators.clusters import candidate_pairs
+
+    names = [f"{a} {b}" for a in ("ACORN", "BIRCH", "CEDAR") for b in ("HOME", "MOTOR", "MOTOR" * 5)]
+    pairs = candidate_pairs(spark.createDataFrame([(n,) for n in names], "name_key string"), 0.3)
+    assert sorted(map(tuple, pairs.collect())) == [(f"{a} HOME", f"{a} MOTOR") for a in ("ACORN", "BIRCH", "CEDAR")]
